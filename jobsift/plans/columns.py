@@ -334,3 +334,39 @@ SELECT snapshot_id, {R.instant('ingested_at_utc')} AS ingested_at,
        strftime({R.instant('ingested_at_utc')}, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ingested_at_text
 FROM {R.DISTINCT_SNAPSHOTS}
 """
+
+
+_PROFILE_HITS_SQL = f"""
+(SELECT i.snapshot_id, i.item_pos, rp.profile_id, k.position, k.keyword,
+        coalesce(regexp_matches(i.jobDescription, k.pat), false) AS hit
+ FROM (SELECT DISTINCT snapshot_id, item_pos, jobDescription FROM posting_items) i
+ LEFT JOIN {R.RUN_PROFILE_IDS} rp USING (snapshot_id) LEFT JOIN {R.PROFILE_TERMS} k ON k.profile_id = rp.profile_id)
+"""
+
+MATCH_KEYWORDS_SQL = f"""
+SELECT snapshot_id, item_pos, any_value(profile_id) AS profile_id,
+       coalesce(list(keyword ORDER BY position) FILTER (WHERE hit AND keyword IS NOT NULL), []) AS matched,
+       coalesce(list(keyword ORDER BY position) FILTER (WHERE NOT hit AND keyword IS NOT NULL), []) AS unmatched
+FROM {_PROFILE_HITS_SQL} GROUP BY snapshot_id, item_pos
+"""
+
+MATCH_SCORE_SQL = f"""
+SELECT snapshot_id, item_pos,
+       CASE WHEN count(keyword) > 0 THEN CAST(floor(100 * count(*) FILTER (WHERE hit) / count(keyword)) AS BIGINT) END AS score
+FROM {_PROFILE_HITS_SQL} GROUP BY snapshot_id, item_pos
+"""
+
+RESCORE_SNAPSHOTS_SQL = f"""
+WITH h AS (SELECT i.snapshot_id, i.item_pos, i.keywordMatchScorePercentage AS supplied, k.position, k.keyword,
+                  coalesce(regexp_matches(i.jobDescription, k.pat), false) AS hit
+           FROM (SELECT DISTINCT snapshot_id, item_pos, jobDescription, keywordMatchScorePercentage FROM posting_items) i
+           LEFT JOIN (SELECT * FROM {R.PROFILE_TERMS} WHERE profile_id = 1) k ON true),
+     g AS (SELECT snapshot_id, item_pos, any_value(supplied) AS supplied,
+                  coalesce(list(keyword ORDER BY position) FILTER (WHERE hit AND keyword IS NOT NULL), []) AS matched,
+                  CASE WHEN count(keyword) > 0 THEN CAST(floor(100 * count(*) FILTER (WHERE hit) / count(keyword)) AS BIGINT)
+                  END AS rescored
+           FROM h GROUP BY snapshot_id, item_pos)
+SELECT snapshot_id, item_pos, matched, rescored, supplied,
+       ({R.coerce_score('supplied')}) IS DISTINCT FROM rescored AS changed
+FROM g
+"""

@@ -80,10 +80,14 @@ def _differs(a: str, b: str) -> F.Column:
 # ------------------------------------------------------------- survivors
 
 
-def survivor_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """The surviving item of every non-null jobId over all runs (newest run, lowest position)."""
+def survivor_rows(spark: SparkSession, folder: str, *cols: str, known_runs_only: bool = False) -> DataFrame:
+    """The surviving item of every non-null jobId over all runs (newest run, lowest position).
+
+    Items of runs missing from ``snapshots`` rank oldest, or are left out with ``known_runs_only``.
+    """
     df = tables.raw_items(spark, folder, "jobId", *cols).where(F.col("jobId").isNotNull())
-    df = df.join(tables.run_times(spark, folder).select("snapshot_id", "ingested_at"), "snapshot_id", "left")
+    how = "inner" if known_runs_only else "left"
+    df = df.join(tables.run_times(spark, folder).select("snapshot_id", "ingested_at"), "snapshot_id", how)
     return keep_first(df, ["jobId"], newest_run_order())
 
 

@@ -73,3 +73,17 @@ def published(text: str) -> str:
 
 DISTINCT_ITEMS = "(SELECT DISTINCT * FROM posting_items)"
 DISTINCT_SNAPSHOTS = "(SELECT DISTINCT * FROM snapshots)"
+
+
+# Each profile keyword with a case-insensitive whole-term pattern over the
+# keyword and its aliases, every term quoted literally.
+PROFILE_TERMS = (
+    r"(SELECT profile_id, position, keyword, '(?i)(^|[^\p{L}\p{N}_])(' || "
+    r"array_to_string(list_transform(list_filter(list_prepend(keyword, coalesce(aliases, [])), "
+    r"lambda t: t IS NOT NULL AND t <> ''), lambda t: '\Q' || t || '\E'), '|') || ')($|[^\p{L}\p{N}_])' AS pat "
+    r"FROM skill_profiles)"
+)
+
+RUN_PROFILE_IDS = (
+    "(SELECT DISTINCT s.snapshot_id, ss.profile_id FROM snapshots s JOIN search_specs ss USING (search_id))"
+)
