@@ -47,10 +47,10 @@ def search_items(spark: SparkSession, folder: str, search_id: int | None = None,
         "item_pos", (F.row_number().over(Window.orderBy(published.desc(), F.col("jobId").asc())) - 1).cast("int")
     )
     scored = tables.with_profile(ranked, spark, folder, int(spec["profile_id"]))
-    matched = skills.matched_keywords(F.col("jobDescription"), F.col("profile"))
+    scored = scored.withColumn("matchedKeywords", skills.matched_keywords(F.col("jobDescription"), F.col("profile")))
+    matched = F.col("matchedKeywords")
     out = scored.withColumns(
         {
-            "matchedKeywords": matched,
             "unmatchedKeywords": skills.unmatched_keywords(F.col("profile"), matched),
             "keywordMatchScorePercentage": skills.match_score(matched, F.col("profile")).cast("double"),
         }
