@@ -29,3 +29,8 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file (a completion marker); fails if it exists."""
     fs, p = _fs(spark, path)
     fs.create(p, False).close()
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
