@@ -85,7 +85,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     Returns id_a, id_b, similarity (exact). Identical texts always pair with 1.0.
     """
     words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("w"), F.sha2(F.col(text_col), 256).alias("h"))
-    sh = word_shingles(words, "w", "sh").select("id", "h", "sh").where(F.col("sh").isNotNull())
+    # Shingle sets feed both the representatives and the member lists: computed once,
+    # written to the checkpoint folder, read by both branches.
+    sh = word_shingles(words, "w", "sh").select("id", "h", "sh").where(F.col("sh").isNotNull()).checkpoint()
     # Identical texts: one representative (smallest id) per text.
     members = sh.select("h", "id")
     reps = sh.groupBy("h").agg(F.min("id").alias("rep"), F.min_by("sh", "id").alias("sh"))

@@ -22,6 +22,7 @@ def near_duplicate_descriptions(
     at 0.9 or more are found with probability above 0.999, and identical
     descriptions are always paired.
     """
+    work_root(spark)
     posts = survivor_rows(spark, folder, "jobDescription").where(F.col("jobDescription").isNotNull())
     pairs = near_duplicate_pairs(posts, "jobId", "jobDescription", threshold)
     return pairs.select(F.col("id_a").alias("jobId_a"), F.col("id_b").alias("jobId_b"), "similarity")

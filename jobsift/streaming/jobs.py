@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -218,24 +219,33 @@ LAST_KEPT_SCHEMA = T.StructType(
 DECIDE_SCHEMA = "snapshot_id long, item_pos int, jobId string, event_time timestamp, kept boolean"
 
 
-def _decide(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy pass over one posting's observations in event order: keep an item when
-    the last kept one is more than 30 days older. The optional ``last_kept`` row
-    (snapshot_id null) carries the decision state from earlier batches."""
-    pdf = pdf.sort_values(["event_time", "snapshot_id", "item_pos"], na_position="first")
-    last = pdf["last_kept"].dropna().max() if "last_kept" in pdf else None
-    last = None if pd.isna(last) else last
-    window = pd.Timedelta(seconds=REPOST_WINDOW_SECONDS)
-    rows = pdf[pdf["snapshot_id"].notna()]
-    kept = []
-    for t in rows["event_time"]:
-        keep = last is None or t - last > window
-        kept.append(keep)
-        if keep:
-            last = t
-    out = rows[["snapshot_id", "item_pos", "jobId", "event_time"]].copy()
-    out["kept"] = kept
-    return out
+def _decide_sorted(batches):
+    """Greedy pass over observations sorted by (jobId, event time, run, position):
+    keep an item when the posting's last kept item is more than 30 days older.
+
+    Rows without snapshot_id carry ``last_kept`` from earlier micro-batches and
+    sort first within their posting. One pass per partition, no per-group calls.
+    """
+    window = np.timedelta64(REPOST_WINDOW_SECONDS, "s")
+    current, last = None, None
+    for pdf in batches:
+        jobs = pdf["jobId"].to_numpy()
+        times_ = pdf["event_time"].to_numpy()
+        carried = pdf["last_kept"].to_numpy()
+        is_item = pdf["snapshot_id"].notna().to_numpy()
+        kept = np.zeros(len(pdf), dtype=bool)
+        for i in range(len(pdf)):
+            if jobs[i] != current:
+                current, last = jobs[i], None
+            if not is_item[i]:
+                last = None if pd.isna(carried[i]) else carried[i]
+                continue
+            if last is None or times_[i] - last > window:
+                kept[i] = True
+                last = times_[i]
+        out = pdf.loc[is_item, ["snapshot_id", "item_pos", "jobId", "event_time"]].copy()
+        out["kept"] = kept[is_item]
+        yield out
 
 
 def streaming_item_dedupe(
@@ -255,7 +265,10 @@ def streaming_item_dedupe(
             F.lit(None).cast("timestamp").alias("event_time"), "last_kept"
         )
         work = ready.withColumn("last_kept", F.lit(None).cast("timestamp")).unionByName(carried)
-        decided = work.groupBy("jobId").applyInPandas(_decide, DECIDE_SCHEMA)
+        ordered = work.repartition("jobId").sortWithinPartitions(
+            "jobId", F.col("event_time").asc_nulls_first(), "snapshot_id", "item_pos"
+        )
+        decided = ordered.mapInPandas(_decide_sorted, DECIDE_SCHEMA)
         decided = decided.checkpoint()
         kept = decided.where("kept").drop("kept")
         publish(latest(spark, kept_root, KEPT_SCHEMA).unionByName(kept), kept_root)
