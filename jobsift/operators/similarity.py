@@ -34,8 +34,9 @@ ROWS = 5
 
 
 def words_of(text: Column) -> Column:
-    """Lower-cased text split on white space, empty pieces dropped."""
-    return F.filter(F.split(F.lower(text), f"{WS}+"), lambda w: F.length(w) > 0)
+    """Lower-cased text split on white space, empty pieces dropped; null text gives []."""
+    words = F.filter(F.split(F.lower(text), f"{WS}+"), lambda w: F.length(w) > 0)
+    return F.coalesce(words, F.array().cast("array<string>"))
 
 
 def word_shingles(docs: DataFrame, words_col: str, out_col: str, n: int = 5) -> DataFrame:
