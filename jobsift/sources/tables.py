@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.skills import negated_mention_pattern
 from ..functions.text import whole_term_pattern_col
 from ..functions.times import parse_instant
 from ..session import use_utc
@@ -135,3 +136,19 @@ def with_profile(df: DataFrame, spark: SparkSession, folder: str, profile_id: in
     return keyed.join(F.broadcast(arrays), "profile_id", "left").withColumn(
         "profile", F.coalesce("profile", F.array().cast(PROFILE_TYPE))
     )
+
+
+def negation_profile_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """(profile_id, profile) with each keyword's mention and negated-mention patterns."""
+    sp = read_table(spark, folder, "skill_profiles")
+    terms = F.concat(F.array("keyword"), F.coalesce("aliases", F.array().cast("array<string>")))
+    entries = sp.select(
+        "profile_id",
+        F.struct(
+            F.col("position").cast("int").alias("position"),
+            F.col("keyword"),
+            whole_term_pattern_col(terms).alias("pattern"),
+            negated_mention_pattern(terms).alias("negated"),
+        ).alias("k"),
+    )
+    return entries.groupBy("profile_id").agg(F.array_sort(F.collect_list("k")).alias("profile"))
