@@ -202,13 +202,18 @@ def cap_items(spark: SparkSession, folder: str, n: int | None = None) -> DataFra
         caps = tables.read_table(spark, folder, "snapshots").select("snapshot_id", "search_id").distinct()
         caps = caps.join(specs, "search_id").select("snapshot_id", F.col("max_items").alias("cap"))
         df = df.join(caps, "snapshot_id", "left")
+        # The largest cap of any search (a fixed-size table) as a literal bound lets
+        # Spark keep at most that many rows per run on the map side.
+        bound = specs.agg(F.max("max_items")).first()[0] or 0
     else:
         df = df.withColumn("cap", F.lit(n))
+        bound = n
     w = Window.partitionBy("snapshot_id").orderBy(
         times.parse_published("publishedAt").desc_nulls_last(), F.col("jobId").asc_nulls_last(), "item_pos"
     )
     ranked = df.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("cap")).select("snapshot_id", "item_pos", "jobId", "rank")
+    kept = ranked.where((F.col("rank") <= F.lit(int(bound))) & (F.col("rank") <= F.col("cap")))
+    return kept.select("snapshot_id", "item_pos", "jobId", "rank")
 
 
 CAP_ITEMS_SQL = f"""
