@@ -127,8 +127,8 @@ FROM {R.DISTINCT_ITEMS}
 
 
 def project_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct item shaped into the 13 processed columns."""
-    df = tables.items(spark, folder)
+    """Every distinct item shaped into the 13 processed columns (descriptions never read)."""
+    df = tables.items(spark, folder, *[c for c in tables.ITEM_FIELDS if c != "jobDescription"])
     return project(enrich(df))
 
 

@@ -106,9 +106,7 @@ FROM ({_RUN_POSTINGS_SQL}) GROUP BY snapshot_id, seniority
 
 
 def _stored_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.items(spark, folder).select("snapshot_id", "item_pos").groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("stored")
-    )
+    return tables.stored_per_run(spark, folder)
 
 
 def item_count_check(spark: SparkSession, folder: str) -> DataFrame:

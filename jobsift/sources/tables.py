@@ -67,6 +67,16 @@ def items(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return read_table(spark, folder, "posting_items").select("snapshot_id", "item_pos", *wanted).distinct()
 
 
+def item_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (snapshot_id, item_pos) keys: only the two key columns are read and shuffled."""
+    return read_table(spark, folder, "posting_items").select("snapshot_id", "item_pos").distinct()
+
+
+def stored_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """(snapshot_id, stored): distinct items kept for every run that has any."""
+    return item_keys(spark, folder).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("stored"))
+
+
 def raw_items(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Posting items as stored, copies included (for jobs that dedupe by key anyway)."""
     wanted = list(cols) or ITEM_FIELDS

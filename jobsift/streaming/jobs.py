@@ -68,9 +68,7 @@ def streaming_latest_per_search(
     """The newest run of every search and its item count, upserted after each micro-batch."""
     root, checkpoint = _paths(spark, "latest_per_search", work_dir)
     state_root = os.path.join(root, "table")
-    stored = tables.items(spark, folder).select("snapshot_id", "item_pos").groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("items")
-    )
+    stored = tables.stored_per_run(spark, folder).withColumnRenamed("stored", "items")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         runs = batch.select("snapshot_id", "search_id", times.parse_instant("ingested_at_utc").alias("ingested_at"))
