@@ -26,10 +26,13 @@ from .postings import RUN_TIMES_SQL, survivor_rows
 
 log = logging.getLogger("jobsift.backfill")
 
+# Item fields the warehouse rows are built from; descriptions are never stored.
+WAREHOUSE_SOURCE_FIELDS = [c for c in tables.ITEM_FIELDS if c not in ("jobId", "jobDescription")]
+
 
 def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows after loading every snapshot in time order, each stamped with its run's time."""
-    surv = survivor_rows(spark, folder, *tables.ITEM_FIELDS[1:], known_runs_only=True)
+    surv = survivor_rows(spark, folder, *WAREHOUSE_SOURCE_FIELDS, known_runs_only=True)
     rows = enrich(surv).select(*PROCESSED_COLUMNS, "ingested_at")
     return upsert.stamp(rows, F.col("ingested_at"))
 
@@ -69,7 +72,11 @@ def all_searches_refresh(
     """Refresh the stored warehouse from the newest snapshot of every saved search in one load."""
     newest = newest_per_search(spark, folder)
     # One row per search: bounded by the fixed-size search table, so it is broadcast.
-    items = tables.raw_items(spark, folder).join(F.broadcast(newest), "snapshot_id").where(F.col("jobId").isNotNull())
+    items = (
+        tables.raw_items(spark, folder, "jobId", *WAREHOUSE_SOURCE_FIELDS)
+        .join(F.broadcast(newest), "snapshot_id")
+        .where(F.col("jobId").isNotNull())
+    )
     batch = keep_first(items, ["jobId"], newest_run_order())
     for r in batch.groupBy("search_id").count().collect():
         log.info("search %s: %d rows upserted", r["search_id"], r["count"])

@@ -77,12 +77,14 @@ def load_processed(
 def load_batch(stamped: DataFrame, current: DataFrame, warehouse_root: str) -> LoadResult:
     """Merge already stamped rows into ``current`` and publish the result as the next version."""
     spark = stamped.sparkSession
-    batch, keyless = upsert.split_null_keys(stamped)
-    upserted = batch.count()
+    batch, _ = upsert.split_null_keys(stamped)
+    sizes = stamped.agg(
+        F.count_if(F.col("jobId").isNotNull()).alias("upserted"), F.count_if(F.col("jobId").isNull()).alias("keyless")
+    ).first()
+    upserted, set_aside = int(sizes["upserted"]), int(sizes["keyless"])
     # Stored keys hit by the batch: the table is probed with the batch keys, so
     # the small side is the one built (and broadcast when it fits).
     updated = current.join(batch.select("jobId"), "jobId", "left_semi").count()
-    set_aside = keyless.count()
     if set_aside:
         log.warning("%d batch rows without jobId set aside", set_aside)
     path = warehouse.publish(upsert.merge(current, batch), warehouse_root)
