@@ -43,3 +43,50 @@ def test_csv_round_trip_is_text_of_the_rows(spark, sf_dir):
     )
     assert back.columns == processed.PROCESSED_COLUMNS
     assert rows_of(back) == rows_of(want)
+
+
+def test_failed_publish_leaves_previous_version(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from jobsift.sources import warehouse
+
+    root = str(tmp_path / "wh")
+    base = L.base_warehouse(spark, sf_dir)
+    warehouse.publish(base, root)
+    broken = base.withColumn(
+        "jobTitleClean", F.when(F.col("jobId") == base.where("jobId is not null").first()["jobId"], F.raise_error(F.lit("disk full"))).otherwise(F.col("jobTitleClean"))
+    )
+    with pytest.raises(Exception):
+        warehouse.publish(broken, root)
+    assert rows_of(warehouse.read_latest(spark, root)) == rows_of(base)
+    assert len(warehouse.complete_versions(spark, root)) == 1
+
+
+def test_repeated_merge_only_moves_load_time(spark, sf_dir):
+    from jobsift.operators import upsert
+
+    batch, _ = upsert.split_null_keys(L.stamp_load(spark, sf_dir))
+    once = upsert.merge(L.base_warehouse(spark, sf_dir), batch)
+    later, _ = upsert.split_null_keys(L.stamp_load(spark, sf_dir, load_time="2026-08-01T00:00:00Z"))
+    twice = upsert.merge_with_change(once, later)
+    assert twice.count() == once.count()
+    assert twice.where("change = 'insert'").count() == 0
+    assert twice.where("change = 'update'").count() == batch.count()
+    strip = ["jobId", "jobTitleClean", "companyName", "city", "seniority", "keywordMatchScorePercentage"]
+    assert rows_of(twice.select(*strip)) == rows_of(once.select(*strip))
+
+
+def test_empty_batch_changes_nothing(spark, sf_dir, tmp_path):
+    from jobsift.sources import processed
+
+    path = str(tmp_path / "empty.parquet")
+    processed.write_parquet(spark.createDataFrame([], processed.PROCESSED_SCHEMA), path)
+    result = L.load_processed(spark, path, str(tmp_path / "wh"), L.base_warehouse(spark, sf_dir))
+    assert result.rows_upserted == 0 and rows_of(result.table) == rows_of(L.base_warehouse(spark, sf_dir))
+
+
+def test_missing_processed_layer_is_an_error(spark, tmp_path):
+    from jobsift.sources import processed
+
+    with pytest.raises(processed.MissingLayerError):
+        processed.read_parquet(spark, str(tmp_path / "nowhere"))
