@@ -92,3 +92,11 @@ def test_file_monitor_and_landing_load(spark, sf_dir, split_dir):
     scanned = L.snapshot_scan(spark, sf_dir).where("jobId is not null").select("jobId").distinct()
     untouched = base.join(scanned, "jobId", "left_anti").count()
     assert wh.count() == untouched + scanned.count()
+
+
+def test_restart_from_checkpoint_does_not_double_count(spark, sf_dir, split_dir, tmp_path):
+    work = str(tmp_path / "counts")
+    first = rows_of(S.streaming_seniority_counts(spark, split_dir, work_dir=work, max_files_per_trigger=1))
+    again = rows_of(S.streaming_seniority_counts(spark, split_dir, work_dir=work, max_files_per_trigger=1))
+    assert first == again
+    assert_same(S.streaming_seniority_counts(spark, split_dir, work_dir=work), sf_dir, S.SENIORITY_COUNTS_SQL)
