@@ -16,6 +16,7 @@ from ..functions import text, times
 from ..operators.dedupe import first_per_run, keep_first, newest_run_order, survivors
 from ..session import run_dir
 from ..sources import tables
+from ..streaming.state import publish
 from . import sql_rules as R
 
 TRACKED = [
@@ -215,11 +216,15 @@ def scd2_versions(tracked: DataFrame) -> DataFrame:
 
 
 def posting_scd2_history(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
-    """Versioned history of every posting, written as a table and read back."""
+    """Versioned history of every posting, published as a new table version and read back.
+
+    Each run publishes a complete version of the history table under
+    ``history_dir`` (readers take the newest); a later run over more stored
+    runs extends the intervals, and earlier versions stay readable.
+    """
     history = scd2_versions(tracked_observations(spark, folder))
-    path = history_dir or run_dir(spark, "posting_history")
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = history_dir or run_dir(spark, "posting_history")
+    return spark.read.parquet(publish(history, root))
 
 
 _DIFF_SQL = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in TRACKED)
