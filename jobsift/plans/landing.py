@@ -123,3 +123,31 @@ LEFT JOIN (SELECT snapshot_id, count(*) AS n FROM (SELECT DISTINCT snapshot_id,
            GROUP BY snapshot_id) c USING (snapshot_id)
 """
 
+
+
+_ENVELOPE_OK_SQL = """
+(CASE WHEN coalesce(json_valid(body), false)
+      THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.items') = 'ARRAY', false) ELSE false END)
+"""
+
+SNAPSHOT_VALIDATE_SQL = f"""
+WITH f AS (SELECT file_path, body, {_ENVELOPE_OK_SQL} AS ok FROM snapshot_files),
+     s AS (SELECT file_path,
+                  CASE WHEN NOT ok THEN 'corrupt' WHEN json_array_length(body, '$.items') = 0 THEN 'empty' ELSE 'ok' END AS status,
+                  CASE WHEN ok THEN TRY_CAST(json_extract(body, '$.item_count') AS BIGINT) END AS claimed_items,
+                  CASE WHEN ok THEN CAST(json_array_length(body, '$.items') AS BIGINT) END AS actual_items
+           FROM f)
+SELECT *, CASE WHEN claimed_items IS NOT NULL AND actual_items IS NOT NULL THEN claimed_items <> actual_items END
+       AS count_mismatch
+FROM s
+"""
+
+SNAPSHOT_CATALOG_SQL = f"""
+SELECT file_path, json_extract_string(body, '$.run_id') AS run_id, json_extract_string(body, '$.dataset_id') AS dataset_id,
+       json_extract_string(body, '$.source') AS source, json_extract_string(body, '$.query.keyword') AS keyword,
+       json_extract_string(body, '$.query.location') AS location,
+       json_extract_string(body, '$.query.publishedAt_window') AS publishedAt_window,
+       timezone('UTC', TRY_CAST(json_extract_string(body, '$.ingested_at_utc') AS TIMESTAMPTZ)) AS ingested_at,
+       CAST(json_array_length(body, '$.items') AS BIGINT) AS items, timezone('UTC', landed_at) AS landed_at
+FROM snapshot_files WHERE {_ENVELOPE_OK_SQL}
+"""

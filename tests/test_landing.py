@@ -92,3 +92,20 @@ def test_search_ingest_lands_an_empty_snapshot(spark, sf_dir, tmp_path):
     assert got.count() == 0
     landed = spark.read.json(target).collect()
     assert len(landed) == 1 and landed[0]["item_count"] == 0
+
+
+def test_validate_agrees_with_reference_sql_on_bad_files(files):
+    import duckdb
+
+    from .conftest import norm
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE snapshot_files (file_path VARCHAR, body VARCHAR)")
+    con.executemany("INSERT INTO snapshot_files VALUES (?, ?)", FILES)
+    want = sorted((tuple(norm(v) for v in r) for r in con.execute(L.SNAPSHOT_VALIDATE_SQL).fetchall()), key=repr)
+    assert rows_of(S.validate(files)) == want
+
+
+@pytest.mark.parametrize("job,sql", [(L.snapshot_validate, L.SNAPSHOT_VALIDATE_SQL), (L.snapshot_catalog, L.SNAPSHOT_CATALOG_SQL)])
+def test_landing_jobs_match_reference_sql(spark, sf_dir, job, sql):
+    assert_same(job(spark, sf_dir), sf_dir, sql)
