@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import upsert
 from ..operators.dedupe import keep_first, newest_run_order
-from ..session import run_dir
+from ..session import run_dir, work_root
 from ..sources import tables, warehouse
 from ..sources.processed import PROCESSED_COLUMNS
 from . import sql_rules as R
@@ -77,7 +77,9 @@ def all_searches_refresh(
         .join(F.broadcast(newest), "snapshot_id")
         .where(F.col("jobId").isNotNull())
     )
-    batch = keep_first(items, ["jobId"], newest_run_order())
+    # Used by the per-search report and by the load: computed once, kept in the checkpoint folder.
+    work_root(spark)
+    batch = keep_first(items, ["jobId"], newest_run_order()).checkpoint()
     for r in batch.groupBy("search_id").count().collect():
         log.info("search %s: %d rows upserted", r["search_id"], r["count"])
     root = table_root or run_dir(spark, "warehouse")
