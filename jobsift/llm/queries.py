@@ -84,12 +84,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(_documents(spark, folder))
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
     base = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(kinds))), 256)
-    return found.select("doc_id", *counts, base.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), base.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
