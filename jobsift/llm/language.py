@@ -43,12 +43,12 @@ def letters_of(texts: pa.Array) -> list[memoryview]:
 
 
 def learn_languages(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """For each lang of ``docs`` (text, lang), a raw-content dictionary of at most ``dictionary_bytes`` of its texts.
+    """For each lang of ``docs`` (doc_id, text, lang), a raw-content dictionary of at most ``dictionary_bytes`` of its texts.
 
     Rows without a text or lang teach nothing.
     """
     known: dict[str, list[str]] = {}
-    for lang, text in sample_of_each(docs, "lang", 3 * dictionary_bytes):
+    for lang, text in sample_of_each(docs, docs, "lang", 3 * dictionary_bytes):
         known.setdefault(lang, []).append(text)
     # The shortest texts first: many writers tell more of a language than one long text.
     words = {lang: letters_of(pa.array(sorted(own, key=len), pa.large_string())) for lang, own in sorted(known.items())}

@@ -80,12 +80,12 @@ class QualityModel:
         return np.where(total > 0, (votes * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-12), 0.0).clip(0, 1)
 
 
-def fit_quality(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
-    """Fit on ``labelled`` (text, quality), of which about ``sample_bytes`` of text for each label are used.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
+    """Fit on the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks, with about ``sample_bytes`` of text for each label.
 
     Rows without a text or label teach nothing; without any row the model can't be fitted.
     """
-    sample = sample_of_each(labelled, "quality", sample_bytes)
+    sample = sample_of_each(docs, labels, "quality", sample_bytes)
     if not sample:
         raise ValueError("no labelled text to learn quality from")
     counts = np.concatenate([features(part) for _, part in text_slices(pa.array([r.text for r in sample]))])

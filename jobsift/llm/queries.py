@@ -67,8 +67,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn quality from the labelled documents that aren't held out."""
-    taught = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
-    return quality.fit_quality(taught.join(labels.select("doc_id", "quality"), "doc_id"))
+    return quality.fit_quality(docs.where(~held_out(F.col("doc_id"))), labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

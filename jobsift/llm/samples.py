@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_of_each(rows: DataFrame, label: str, most_bytes: int) -> list:
+def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, most_bytes: int) -> list:
     """Whole rows (``label``, text) of each label, with about ``most_bytes`` of text in all for each.
 
-    Which rows are taken depends on a hash of their text alone, so the sample is the
-    same on every run and does not favour any part of the table.
+    ``docs`` has (doc_id, text), ``labels`` (doc_id, ``label``). Which documents are taken
+    depends on a hash of their text alone, so the sample is the same on every run and
+    does not favour any part of the table. Texts only move once they are chosen.
     """
-    rows = rows.where(F.col(label).isNotNull() & (F.length("text") > 0)).select(label, "text")
-    sizes = {r[0]: r[1] for r in rows.groupBy(label).agg(F.sum(F.octet_length("text"))).collect()}
-    taken = None
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    for value, size in sizes.items():
-        chosen = (F.col(label) == value) & (place < most_bytes / size)
-        taken = chosen if taken is None else taken | chosen
-    return [] if taken is None else sorted(rows.where(taken).collect())
+    narrow = docs.where(F.length("text") > 0).select("doc_id", F.octet_length("text").alias("size"), place.alias("place"))
+    known = narrow.join(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id")
+    sizes = {r[0]: r[1] for r in known.groupBy(label).agg(F.sum("size")).collect()}
+    if not sizes:
+        return []
+    share = F.create_map(*[F.lit(x) for value, size in sizes.items() for x in (value, most_bytes / size)])
+    chosen = known.where(F.col("place") < share[F.col(label)]).select("doc_id", label)
+    # No more rows than sampled bytes, and in practice a few thousand.
+    return sorted(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(label, "text").where("text <> ''").collect())
