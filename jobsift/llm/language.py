@@ -19,7 +19,7 @@ from .samples import sample_of_each
 from .words import text_bytes, text_slices
 
 # Sample text for each language's dictionary.
-DICTIONARY_BYTES = 128 << 10
+DICTIONARY_BYTES, DICTIONARY_TEXTS = 128 << 10, 10_000
 # A second language that is nearly as good makes the answer doubtful.
 LEAST_MARGIN = 0.01
 UNKNOWN = "und"
@@ -48,7 +48,7 @@ def learn_languages(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -
     Rows without a text or lang teach nothing.
     """
     known: dict[str, list[str]] = {}
-    for lang, text in sample_of_each(docs, docs, "lang", 3 * dictionary_bytes):
+    for lang, text in sample_of_each(docs, docs, "lang", 3 * dictionary_bytes, DICTIONARY_TEXTS):
         known.setdefault(lang, []).append(text)
     # The shortest texts first: many writers tell more of a language than one long text.
     words = {lang: letters_of(pa.array(sorted(own, key=len), pa.large_string())) for lang, own in sorted(known.items())}

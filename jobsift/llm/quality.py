@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from .samples import sample_of_each
 from .words import text_bytes, text_slices, word_hashes
 
-# Sampled text of each label.
-SAMPLE_BYTES = 4 << 20
+# Bounds for the sample of each label; what is fitted on takes some 50 MB.
+SAMPLE_BYTES, SAMPLE_TEXTS = 4 << 20, 1500
 TRIGRAMS, DIRECTIONS, VOTERS = 4096, 48, 15
 ACCEPT_FROM = 0.3
 _ROWS = 256
@@ -66,8 +66,7 @@ class QualityModel:
     labels: np.ndarray
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        vectors = (counts * self.weights) @ self.directions
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        return _unit((counts * self.weights) @ self.directions)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text the share of the vote for label 1; 0 for a text of under three bytes."""
@@ -85,20 +84,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_B
 
     Rows without a text or label teach nothing; without any row the model can't be fitted.
     """
-    sample = sample_of_each(docs, labels, "quality", sample_bytes)
+    sample = sample_of_each(docs, labels, "quality", sample_bytes, SAMPLE_TEXTS)
     if not sample:
         raise ValueError("no labelled text to learn quality from")
-    counts = np.concatenate([features(part) for _, part in text_slices(pa.array([r.text for r in sample]))])
+    counts = np.concatenate([features(part) for part in _parts(pa.array([r.text for r in sample]))])
     labels = np.array([r.quality for r in sample], np.float64)
     weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32)
     weights[TRIGRAMS:] = 1
-    weighted = counts * weights
+    counts *= weights
     # The main directions, from a random projection that two multiplications sharpen.
     directions = np.random.default_rng(0).standard_normal((counts.shape[1], DIRECTIONS)).astype(np.float32)
     for _ in range(4):
-        directions, _ = np.linalg.qr(weighted.T @ (weighted @ directions))
+        directions, _ = np.linalg.qr(counts.T @ (counts @ directions))
     model = QualityModel(weights, directions.astype(np.float32), np.zeros(0), labels)
-    model.vectors = model.project(counts)
+    model.vectors = _unit(counts @ model.directions)
     return model
 
 
@@ -124,5 +123,14 @@ def of_quality(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
-    parts = [model.scores(part.slice(i, _ROWS)) for _, part in text_slices(texts) for i in range(0, len(part), _ROWS)]
-    return np.concatenate(parts) if parts else np.zeros(0)
+    return np.concatenate([np.zeros(0), *map(model.scores, _parts(texts))])
+
+
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices whose features fit in a few megabytes."""
+    for _, part in text_slices(texts):
+        yield from (part.slice(i, _ROWS) for i in range(0, len(part), _ROWS))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, most_bytes: int) -> list:
-    """Whole rows (``label``, text) of each label, with about ``most_bytes`` of text in all for each.
+def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, most_bytes: int, most_texts: int) -> list:
+    """Whole rows (``label``, text) of each label, with about ``most_bytes`` of text or ``most_texts`` texts for each, whichever is less.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, ``label``). Which documents are taken
     depends on a hash of their text alone, so the sample is the same on every run and
@@ -16,10 +16,10 @@ def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, most_bytes: i
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     narrow = docs.where(F.length("text") > 0).select("doc_id", F.octet_length("text").alias("size"), place.alias("place"))
     known = narrow.join(labels.where(F.col(label).isNotNull()).select("doc_id", label), "doc_id")
-    sizes = {r[0]: r[1] for r in known.groupBy(label).agg(F.sum("size")).collect()}
-    if not sizes:
+    totals = known.groupBy(label).agg(F.sum("size"), F.count("*")).collect()
+    if not totals:
         return []
-    share = F.create_map(*[F.lit(x) for value, size in sizes.items() for x in (value, most_bytes / size)])
+    share = F.create_map(*[F.lit(x) for value, size, texts in totals for x in (value, min(most_bytes / size, most_texts / texts))])
     chosen = known.where(F.col("place") < share[F.col(label)]).select("doc_id", label)
-    # No more rows than sampled bytes, and in practice a few thousand.
+    # About ``most_texts`` rows for each label.
     return sorted(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(label, "text").where("text <> ''").collect())
