@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 
+# Stored instants: a date, alone or with a time; a time without an offset is UTC.
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+
 # Render form of stored instants: microseconds and an explicit +00:00 offset.
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
@@ -27,8 +30,11 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(c: Column | str) -> Column:
-    """ISO-8601 text (offset ``+00:00`` or ``Z``, fraction optional) to a timestamp."""
-    return F.try_to_timestamp(_col(c))
+    """ISO-8601 text (offset ``+00:00`` or ``Z``, fraction optional) to a timestamp; other text gives null.
+
+    The shape is checked first because Spark also reads ``12:30`` as a time of today.
+    """
+    return F.when(_col(c).rlike(_ISO_INSTANT), F.try_to_timestamp(_col(c)))
 
 
 def parse_published(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.times import parse_instant
 from ..session import run_dir
-from ..sources import landing, tables
+from ..sources import landing, storage, tables
 from .columns import snapshot_name_col
 
 log = logging.getLogger("jobsift.landing")
@@ -34,8 +34,9 @@ def snapshot_validate(spark: SparkSession, folder: str, strict: bool = False) ->
         log.warning("%d landed snapshots have no items", counts["empty"])
     if counts.get("corrupt"):
         if strict:
-            bad = [r["file_path"] for r in report.where("status = 'corrupt'").select("file_path").limit(20).collect()]
-            raise CorruptSnapshotError(f"{counts['corrupt']} corrupt snapshot files, e.g. {bad}")
+            listed = run_dir(spark, "corrupt-files")
+            report.where("status = 'corrupt'").select("file_path").write.parquet(listed)
+            raise CorruptSnapshotError(f"{counts['corrupt']} corrupt snapshot files, listed in {listed}")
         log.warning("%d landed snapshots are corrupt", counts["corrupt"])
     return report
 
@@ -71,7 +72,7 @@ def envelopes(spark: SparkSession, folder: str) -> DataFrame:
     holds them together; a run is bounded by its search's item cap.
     """
     snaps = tables.read_table(spark, folder, "snapshots").dropDuplicates(["snapshot_id"])
-    items = tables.items(spark, folder)
+    items = tables.raw_items(spark, folder)
     item = F.struct(
         "item_pos",
         *[
@@ -79,7 +80,8 @@ def envelopes(spark: SparkSession, folder: str) -> DataFrame:
             for c in landing.ITEM_FIELDS
         ],
     )
-    grouped = items.groupBy("snapshot_id").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    # The set holds stored copies once, so one shuffle both removes them and groups the run.
+    grouped = items.groupBy("snapshot_id").agg(F.array_sort(F.collect_set(item)).alias("_items"))
     joined = snaps.join(grouped, "snapshot_id", "left")
     ordered = F.coalesce(
         F.transform("_items", lambda x: F.struct(*[x[c].alias(c) for c in landing.ITEM_FIELDS])),
@@ -106,9 +108,16 @@ def land_envelopes(env: DataFrame, landing_dir: str) -> None:
 
 
 def snapshot_write(spark: SparkSession, folder: str, landing_dir: str | None = None) -> DataFrame:
-    """Land every stored run as a JSON envelope and read the envelopes back."""
+    """Land every stored run as a JSON envelope and read the envelopes back.
+
+    Runs that ``landing_dir`` already holds are left as they are.
+    """
     target = landing_dir or run_dir(spark, "landing")
-    land_envelopes(envelopes(spark, folder), target)
+    env = envelopes(spark, folder)
+    if storage.exists(spark, target):
+        landed = spark.read.schema("file_name string, snapshot_id bigint").json(target)
+        env = env.join(landed, ["file_name", "snapshot_id"], "left_anti")
+    land_envelopes(env, target)
     back = spark.read.schema(
         "ingested_at_utc string, source string, run_id string, dataset_id string, item_count bigint, "
         "file_name string, snapshot_id bigint"

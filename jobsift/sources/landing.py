@@ -40,8 +40,8 @@ QUERY_SCHEMA = T.StructType(
     ]
 )
 
-CORRUPT = "_corrupt_record"
-
+# The items stay text here and are parsed one by one, so a value of the wrong
+# type costs its own field and never the file.
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("ingested_at_utc", T.StringType()),
@@ -49,36 +49,23 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("dataset_id", T.StringType()),
         T.StructField("query", QUERY_SCHEMA),
-        T.StructField("item_count", T.LongType()),
-        T.StructField("items", T.ArrayType(ITEM_SCHEMA)),
-        T.StructField(CORRUPT, T.StringType()),
+        T.StructField("item_count", T.StringType()),
+        T.StructField("items", T.ArrayType(T.StringType())),
     ]
 )
 
 
-def parse_envelope(body: Column | str) -> Column:
-    """The envelope struct of a body; malformed text fills only ``_corrupt_record``."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-
-
 def with_status(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``env`` (parsed envelope) and ``status``: ok, empty or corrupt.
-
-    Corrupt: empty text, not exactly one complete JSON object, or no items array.
-    """
-    env = parse_envelope(body)
-    parsed = files.withColumn("env", env)
-    corrupt = (
-        F.col("env").isNull()
-        | F.col(f"env.{CORRUPT}").isNotNull()
-        | F.col("env.items").isNull()
-        # The parser stops after the first value, so text after the closing
-        # brace (two documents, a partial rewrite) is caught by its shape.
-        | ~F.col(body).rlike(r"^\s*\{")
-        | ~F.col(body).rlike(r"\}\s*$")
-    )
-    status = F.when(corrupt, "corrupt").when(F.size("env.items") == 0, "empty").otherwise("ok")
+    """Add ``env`` (the envelope, null unless the body is exactly one JSON object)
+    and ``status``: ok, empty (no items) or corrupt (no envelope or no items array)."""
+    # Read as the first element of a two-element array: text after the envelope's
+    # end, which the parser would ignore, breaks that array or changes its length.
+    closed = F.concat(F.lit("["), F.col(body), F.lit(",{}]"))
+    # A generated column is parsed once a file. A projected one would be copied into
+    # every filter and field that reads it, and parsed again by each.
+    parsed = files.withColumn("env", F.explode(F.array(F.from_json(closed, T.ArrayType(ENVELOPE_SCHEMA)))))
+    parsed = parsed.withColumn("env", F.when(F.size("env") == 2, F.col("env")[0]))
+    status = F.when(F.col("env.items").isNull(), "corrupt").when(F.size("env.items") == 0, "empty").otherwise("ok")
     return parsed.withColumn("status", status)
 
 
@@ -86,7 +73,7 @@ def validate(files: DataFrame) -> DataFrame:
     """One status row per landed file with claimed and actual item counts."""
     df = with_status(files)
     ok = F.col("status") != "corrupt"
-    claimed = F.when(ok, F.col("env.item_count"))
+    claimed = F.when(ok, F.col("env.item_count").try_cast("decimal(38,9)").try_cast("bigint"))
     actual = F.when(ok, F.size("env.items").cast("bigint"))
     return df.select(
         "file_path",
@@ -104,8 +91,9 @@ def scan(files: DataFrame) -> DataFrame:
         "file_path",
         F.col("env.run_id").alias("run_id"),
         F.col("env.ingested_at_utc").alias("ingested_at_utc"),
-        F.posexplode("env.items").alias("item_pos", "item"),
+        F.posexplode("env.items").alias("item_pos", "text"),
     )
-    return exploded.select(
+    parsed = exploded.withColumn("item", F.explode(F.array(F.from_json("text", ITEM_SCHEMA))))
+    return parsed.select(
         "file_path", "run_id", "ingested_at_utc", F.col("item_pos").cast("int"), *[F.col(f"item.{c}").alias(c) for c in ITEM_FIELDS]
     )

@@ -375,8 +375,8 @@ def streaming_landing_load(
         bad = checked.where(F.col("status") == "corrupt").select(
             "file_path",
             "landed_at",
-            F.when(F.trim("body") == "", "empty body")
-            .when(F.col("env._corrupt_record").isNotNull(), "not one complete JSON object")
+            F.when(F.trim(F.coalesce("body", F.lit(""))) == "", "empty body")
+            .when(F.col("env").isNull(), "not one complete JSON object")
             .otherwise("no items array").alias("reason"),
         )
         bad.write.mode("append").parquet(quarantine_root)

@@ -33,6 +33,16 @@ FILES = [
     ("array.json", "[1, 2]"),
     ("no_items.json", json.dumps({"run_id": "x"})),
     ("trailing.json", json.dumps(GOOD) + " extra"),
+    ("two_documents.json", json.dumps(GOOD) + "\n" + json.dumps(GOOD)),
+    ("two_listed.json", json.dumps(GOOD) + "," + json.dumps(GOOD)),
+    ("items_is_text.json", json.dumps({"items": "none"})),
+    ("null.json", None),
+]
+# Usable files in which single values have an unexpected type.
+MISTYPED = [
+    ("score.json", json.dumps({"item_count": 1, "items": [{"jobId": "1", "keywordMatchScorePercentage": "high"}]})),
+    ("count.json", '{"item_count": 2.0, "items": [{"jobId": "2", "matchedKeywords": "SQL", "jobTitle": "Clerk"}, 7]}'),
+    ("query.json", json.dumps({"query": "Clerk", "run_id": 9, "items": [{"jobId": "3"}]})),
 ]
 
 
@@ -46,10 +56,44 @@ def test_validate_statuses(files):
            for r in S.validate(files).collect()}
     assert got["good.json"] == ("ok", 3, 2, True)
     assert got["empty_items.json"] == ("empty", 0, 0, False)
-    for bad in ("truncated.json", "error.html", "blank.json", "array.json", "no_items.json", "trailing.json"):
+    for bad in sorted({name for name, _ in FILES} - {"good.json", "empty_items.json"}):
         assert got[bad] == ("corrupt", None, None, None), bad
 
 
+def test_a_mistyped_value_costs_its_field_only(spark):
+    files = spark.createDataFrame(MISTYPED, "file_path string, body string")
+    statuses = {r.file_path: (r.status, r.claimed_items, r.actual_items) for r in S.validate(files).collect()}
+    assert statuses == {"score.json": ("ok", 1, 1), "count.json": ("ok", 2, 2), "query.json": ("ok", None, 1)}
+    rows = S.scan(files).select(
+        "file_path", "item_pos", "run_id", "jobId", "jobTitle", "keywordMatchScorePercentage", "matchedKeywords"
+    )
+    assert sorted(map(tuple, rows.collect())) == [
+        ("count.json", 0, None, "2", "Clerk", None, None),
+        ("count.json", 1, None, None, None, None, None),
+        ("query.json", 0, "9", "3", None, None, None),
+        ("score.json", 0, None, "1", None, None, None),
+    ]
+
+
+def test_each_body_is_parsed_once(files):
+    plan = S.scan(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # the envelope, and each item of it
+
+
+def test_strict_validation_lists_every_corrupt_file(spark, tmp_path):
+    many = [(f"{i}.json", "{") for i in range(30)] + [("good.json", json.dumps(GOOD))]
+    spark.createDataFrame(many, "file_path string, body string").write.parquet(str(tmp_path / "snapshot_files.parquet"))
+    with pytest.raises(L.CorruptSnapshotError) as error:
+        L.snapshot_validate(spark, str(tmp_path), strict=True)
+    assert spark.read.parquet(str(error.value).split()[-1]).count() == 30
+
+
+def test_landing_twice_keeps_one_envelope_a_run(spark, sf_dir, tmp_path):
+    target = str(tmp_path / "landing")
+    first = rows_of(L.snapshot_write(spark, sf_dir, target))
+    assert rows_of(L.snapshot_write(spark, sf_dir, target)) == first
+
+
 def test_scan_types_and_exact_text(files):
     rows = S.scan(files).orderBy("item_pos").collect()
     assert [r["jobId"] for r in rows] == ["4000000001", "4000000002"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.functions import keywords, skills, text
+from jobsift.functions import keywords, skills, text, times
 
 
 def one(spark, expr, *values, schema):
@@ -130,3 +130,10 @@ def test_empty_profile_scores_null(spark):
     m = skills.matched_keywords(F.col("d"), empty)
     row = df.select(m.alias("m"), skills.match_score(m, empty).alias("s")).first()
     assert row.m == [] and row.s is None
+
+
+def test_only_iso_text_is_an_instant(spark):
+    texts = ["2026-03-01T08:15:00Z", "2026-03-01T08:15:00.250000+00:00", "2026-03-01", "12:30", "T12:30", "2026", "soon", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    parsed = rows.where(times.parse_instant("t").isNotNull()).collect()
+    assert [r.t for r in parsed] == texts[:3]
