@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.times import parse_instant
 from ..operators import upsert
 from ..session import run_dir
-from ..sources import processed, tables, warehouse
+from ..sources import processed, tables, versions, warehouse
 from . import sql_rules as R
 from .transform import TRANSFORM_STAGE_SQL, newest_snapshot_id, run_transform, snapshot_items, transform_rows
 
@@ -70,7 +70,7 @@ def load_processed(
     if batch_rows.isEmpty():
         log.warning("processed layer at %s has no rows; nothing to load", processed_path)
         total = current.count()
-        return LoadResult(current, warehouse.latest_version_path(spark, warehouse_root), 0, 0, 0, total)
+        return LoadResult(current, versions.latest_path(spark, warehouse_root), 0, 0, 0, total)
     return load_batch(upsert.stamp(batch_rows, load_time), current, warehouse_root)
 
 

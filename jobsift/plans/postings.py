@@ -16,7 +16,7 @@ from ..functions import text, times
 from ..operators.dedupe import first_per_run, keep_first, newest_run_order, survivors
 from ..session import run_dir
 from ..sources import tables
-from ..streaming.state import publish
+from ..sources.versions import publish
 from . import sql_rules as R
 
 TRACKED = [

@@ -86,14 +86,19 @@ def validate(files: DataFrame) -> DataFrame:
 
 def scan(files: DataFrame) -> DataFrame:
     """One row per item of every usable file, with its file and envelope fields."""
-    usable = with_status(files).where(F.col("status") != "corrupt")
-    exploded = usable.select(
+    return items_of(with_status(files))
+
+
+def items_of(checked: DataFrame, *also: str) -> DataFrame:
+    """The items of files that :func:`with_status` has parsed, with the file columns ``also``."""
+    exploded = checked.where(F.col("status") != "corrupt").select(
         "file_path",
         F.col("env.run_id").alias("run_id"),
         F.col("env.ingested_at_utc").alias("ingested_at_utc"),
+        *also,
         F.posexplode("env.items").alias("item_pos", "text"),
     )
     parsed = exploded.withColumn("item", F.explode(F.array(F.from_json("text", ITEM_SCHEMA))))
     return parsed.select(
-        "file_path", "run_id", "ingested_at_utc", F.col("item_pos").cast("int"), *[F.col(f"item.{c}").alias(c) for c in ITEM_FIELDS]
+        "file_path", "run_id", "ingested_at_utc", *also, "item_pos", *[F.col(f"item.{c}").alias(c) for c in ITEM_FIELDS]
     )

@@ -67,9 +67,14 @@ def items(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return read_table(spark, folder, "posting_items").select("snapshot_id", "item_pos", *wanted).distinct()
 
 
+def item_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """(snapshot_id, item_pos) of every stored row, copies included; no other column is read."""
+    return read_table(spark, folder, "posting_items").select("snapshot_id", "item_pos")
+
+
 def item_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (snapshot_id, item_pos) keys: only the two key columns are read and shuffled."""
-    return read_table(spark, folder, "posting_items").select("snapshot_id", "item_pos").distinct()
+    return item_rows(spark, folder).distinct()
 
 
 def stored_per_run(spark: SparkSession, folder: str) -> DataFrame:

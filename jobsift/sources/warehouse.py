@@ -1,23 +1,12 @@
-"""The keyed warehouse table, kept as immutable Parquet versions.
-
-Plain Parquet cannot be updated in place, and overwriting a path while
-reading it destroys the data. So every load writes a complete new version
-folder beside the old ones (``v-000001``, ``v-000002``, ...). Spark writes
-``_SUCCESS`` into a folder only after every task has committed; a reader
-takes the newest version that has it, so a load that fails part-way is never
-visible and the previous version stays readable. One writer at a time is
-assumed; two writers racing for one version number fail instead of mixing.
-"""
+"""The keyed warehouse table: its schema, kept as immutable versions by :mod:`.versions`."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from . import storage
+from . import versions
 
 WAREHOUSE_SCHEMA = T.StructType(
     [
@@ -38,7 +27,6 @@ WAREHOUSE_SCHEMA = T.StructType(
     ]
 )
 WAREHOUSE_COLUMNS = [f.name for f in WAREHOUSE_SCHEMA.fields]
-VERSION_PREFIX = "v-"
 
 
 def conform(df: DataFrame) -> DataFrame:
@@ -46,19 +34,9 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA.fields])
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    names = [d for d in storage.list_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
-    return [d for d in names if storage.exists(spark, os.path.join(root, d, "_SUCCESS"))]
-
-
-def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    done = complete_versions(spark, root)
-    return os.path.join(root, done[-1]) if done else None
-
-
 def read_latest(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """The newest complete version; ``base`` (or an empty table) when none exists yet."""
-    path = latest_version_path(spark, root)
+    path = versions.latest_path(spark, root)
     if path is not None:
         return spark.read.schema(WAREHOUSE_SCHEMA).parquet(path)
     if base is not None:
@@ -68,15 +46,10 @@ def read_latest(spark: SparkSession, root: str, base: DataFrame | None = None) -
 
 def create_if_absent(spark: SparkSession, root: str) -> str:
     """Create the empty table with the declared schema when no version exists."""
-    path = latest_version_path(spark, root)
+    path = versions.latest_path(spark, root)
     return path if path is not None else publish(spark.createDataFrame([], WAREHOUSE_SCHEMA), root)
 
 
 def publish(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version, all or nothing; returns the version folder."""
-    spark = df.sparkSession
-    existing = [d for d in storage.list_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
-    number = max((int(d[len(VERSION_PREFIX):]) for d in existing), default=0) + 1
-    path = os.path.join(root, f"{VERSION_PREFIX}{number:06d}")
-    conform(df).write.mode("errorifexists").parquet(path)
-    return path
+    return versions.publish(conform(df), root)

@@ -1,39 +1,36 @@
 """Streaming jobs over the item, run and landing-file tables.
 
 Each job reads its table as a file stream, processes what is available in
-micro-batches (``availableNow``), keeps its state in versioned tables under
-one work folder, and returns the final result table. Runs can arrive up to
-20 days late in event time; jobs whose output must not change once emitted
-hold rows back until the watermark (latest event time minus the allowed
-lateness) has passed them, and release the rest when the input is drained.
+micro-batches (``availableNow``), and returns the result over everything read so
+far. Runs can arrive up to 20 days late in event time. Jobs whose output must
+not change once written leave it to Spark's watermark to hold rows back; what is
+still held back is added to the returned result but not stored, so a later run
+on the same work folder decides it anew together with late data.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from datetime import timedelta
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import text, times
 from ..operators import upsert
-from ..session import run_dir, use_utc, work_root
-from ..sources import landing, tables, warehouse
-from ..sources.processed import PROCESSED_COLUMNS
 from ..plans import sql_rules as R
 from ..plans.postings import RUN_TIMES_SQL
-from .state import latest, publish, run_until_caught_up, table_stream
+from ..session import run_dir, use_utc, work_root
+from ..sources import landing, tables, versions, warehouse
+from .state import add_share, has_share, open_groups, read_shares, run_until_caught_up, table_stream
 
 log = logging.getLogger("jobsift.streaming")
 
 LATENESS = "20 days"
-LATENESS_SECONDS = 20 * 86400
-REPOST_WINDOW_SECONDS = 30 * 86400
-LATE_FILE_SECONDS = 24 * 3600
+REPOST_WINDOW = timedelta(days=30)
+LATE_FILE = timedelta(hours=24)
 
 
 def _paths(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -43,207 +40,136 @@ def _paths(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, s
     return root, os.path.join(root, "_checkpoint")
 
 
-def _timed_items(batch: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct non-null-key items of a batch with their run's search and event time."""
-    runs = tables.run_times(spark, folder)
-    items = batch.dropDuplicates(["snapshot_id", "item_pos"]).where(F.col("jobId").isNotNull())
-    return items.join(runs, "snapshot_id").withColumnRenamed("ingested_at", "event_time")
+def _timed_items(items: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Items with a posting id, with their run's search and event time."""
+    runs = tables.run_times(spark, folder).withColumnRenamed("ingested_at", "event_time")
+    return items.where(F.col("jobId").isNotNull()).join(runs, "snapshot_id")
 
 
 # ------------------------------------------------------------ latest per search
 
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("search_id", T.LongType()),
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("items", T.LongType()),
-    ]
-)
+NEWEST_RUN = "search_id bigint, snapshot_id bigint, ingested_at timestamp"
+
+
+def _newest_runs(runs: DataFrame) -> DataFrame:
+    newest = runs.groupBy("search_id").agg(F.max(F.struct("ingested_at", "snapshot_id")).alias("run"))
+    return newest.select("search_id", "run.snapshot_id", "run.ingested_at")
 
 
 def streaming_latest_per_search(
     spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The newest run of every search and its item count, upserted after each micro-batch."""
+    """The newest run of every search and its item count, published after each micro-batch."""
     root, checkpoint = _paths(spark, "latest_per_search", work_dir)
-    state_root = os.path.join(root, "table")
-    stored = tables.stored_per_run(spark, folder).withColumnRenamed("stored", "items")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        runs = batch.select("snapshot_id", "search_id", times.parse_instant("ingested_at_utc").alias("ingested_at"))
-        current = latest(spark, state_root, LATEST_SCHEMA).drop("items")
-        both = current.unionByName(runs)
-        key = F.struct("ingested_at", "snapshot_id")
-        newest = both.groupBy("search_id").agg(F.max_by(F.struct("snapshot_id", "ingested_at"), key).alias("w"))
-        newest = newest.select("search_id", "w.snapshot_id", "w.ingested_at")
-        counted = newest.join(stored, "snapshot_id", "left").select(
+    newest_root, table_root = os.path.join(root, "newest"), os.path.join(root, "table")
+
+    def counted() -> DataFrame:
+        newest = _newest_runs(read_shares(spark, newest_root, NEWEST_RUN))
+        # Only the newest runs' items are counted.
+        keys = tables.item_rows(spark, folder).join(newest, "snapshot_id", "left_semi").distinct()
+        counts = keys.groupBy("snapshot_id").agg(F.count("*").alias("items"))
+        return newest.join(counts, "snapshot_id", "left").select(
             "search_id", "snapshot_id", "ingested_at", F.coalesce("items", F.lit(0)).alias("items")
         )
-        publish(counted, state_root)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        runs = batch.select("search_id", "snapshot_id", times.parse_instant("ingested_at_utc").alias("ingested_at"))
+        add_share(_newest_runs(runs), newest_root, batch_id)
+        versions.publish(counted(), table_root)
 
     run_until_caught_up(table_stream(spark, folder, "snapshots", max_files_per_trigger), on_batch, checkpoint)
-    return latest(spark, state_root, LATEST_SCHEMA)
+    return spark.read.parquet(versions.latest_path(spark, table_root))
 
 
 # -------------------------------------------------------- seniority counts
 
-FIRST_OBS_SCHEMA = T.StructType(
-    [
-        T.StructField("search_id", T.LongType()),
-        T.StructField("jobId", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("item_pos", T.IntegerType()),
-        T.StructField("seniority", T.StringType()),
-    ]
+SIGHTING = (
+    "search_id bigint, jobId string, first struct<event_time: timestamp, snapshot_id: bigint, item_pos: int, seniority: string>"
 )
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("search_id", T.LongType()),
-        T.StructField("seniority", T.StringType()),
-        T.StructField("postings", T.LongType()),
-    ]
-)
-
-
-def _merge_first(current: DataFrame, batch_first: DataFrame) -> DataFrame:
-    """Earliest observation per (search, jobId) over the stored state and a batch."""
-    both = current.unionByName(batch_first)
-    order = F.struct("event_time", "snapshot_id", "item_pos")
-    first = both.groupBy("search_id", "jobId").agg(F.min_by(F.struct(*FIRST_OBS_SCHEMA.fieldNames()), order).alias("f"))
-    return first.select("f.*")
 
 
 def streaming_seniority_counts(
     spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Running distinct postings per search and seniority (seniority of the first sighting)."""
+    """Running distinct postings per search and seniority (of the first sighting), published after each micro-batch."""
     root, checkpoint = _paths(spark, "seniority_counts", work_dir)
-    state_root, counts_root = os.path.join(root, "first_seen"), os.path.join(root, "counts")
+    first_root, counts_root = os.path.join(root, "first_seen"), os.path.join(root, "counts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        obs = _timed_items(batch, spark, folder).select(
-            "search_id",
-            "jobId",
-            "event_time",
-            "snapshot_id",
-            "item_pos",
-            text.derive_seniority("jobTitle", "experienceLevel").alias("seniority"),
-        )
-        state = _merge_first(latest(spark, state_root, FIRST_OBS_SCHEMA), obs)
-        publish(state, state_root)
-        fresh = latest(spark, state_root, FIRST_OBS_SCHEMA)
-        publish(fresh.groupBy("search_id", "seniority").agg(F.count(F.lit(1)).alias("postings")), counts_root)
+        seniority = text.derive_seniority("jobTitle", "experienceLevel").alias("seniority")
+        sighting = F.struct("event_time", "snapshot_id", "item_pos", seniority)
+        first = _timed_items(batch, spark, folder).groupBy("search_id", "jobId").agg(F.min(sighting).alias("first"))
+        add_share(first, first_root, batch_id)
+        seen = read_shares(spark, first_root, SIGHTING).groupBy("search_id", "jobId").agg(F.min("first").alias("first"))
+        counts = seen.groupBy("search_id", "first.seniority").agg(F.count("*").alias("postings"))
+        versions.publish(counts, counts_root)
 
     run_until_caught_up(table_stream(spark, folder, "posting_items", max_files_per_trigger), on_batch, checkpoint)
-    return latest(spark, counts_root, COUNTS_SCHEMA)
+    return spark.read.parquet(versions.latest_path(spark, counts_root))
 
 
 # ---------------------------------------------------- new postings by day
 
-DAY_SCHEMA = T.StructType(
-    [
-        T.StructField("search_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("new_postings", T.LongType()),
-    ]
-)
-WATERMARK_SCHEMA = T.StructType([T.StructField("max_event_us", T.LongType())])
-
-
-def _advance_watermark(spark: SparkSession, mark_root: str, obs: DataFrame) -> int | None:
-    """Store the latest event time seen so far; return the watermark in microseconds."""
-    seen = obs.agg(F.max(F.unix_micros("event_time")).alias("max_event_us"))
-    marks = latest(spark, mark_root, WATERMARK_SCHEMA).unionByName(seen)
-    publish(marks.agg(F.max("max_event_us").alias("max_event_us")), mark_root)
-    top = latest(spark, mark_root, WATERMARK_SCHEMA).first()
-    if top is None or top["max_event_us"] is None:
-        return None
-    return int(top["max_event_us"]) - LATENESS_SECONDS * 1_000_000
+FIRST_DAY = "search_id bigint, jobId string, day date"
+DAY_COUNT = "search_id bigint, day date, new_postings bigint"
 
 
 def streaming_new_postings_by_day(
     spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Postings first seen per search and UTC day, each day appended once late runs can no longer arrive."""
+    """Postings first seen per search and UTC day, each day stored once late runs can no longer change it."""
     root, checkpoint = _paths(spark, "new_postings_by_day", work_dir)
-    state_root, out_root, mark_root = (os.path.join(root, p) for p in ("first_seen", "days", "watermark"))
+    seen_root, days_root = os.path.join(root, "seen"), os.path.join(root, "days")
+    items = table_stream(spark, folder, "posting_items", max_files_per_trigger).select("snapshot_id", "jobId")
+    sightings = (
+        _timed_items(items, spark, folder)
+        .withWatermark("event_time", LATENESS)
+        .groupBy("search_id", "jobId", F.window("event_time", "1 day").alias("window"))
+        .agg(F.count("*").alias("sightings"))
+    )
 
-    def closed_days(first: DataFrame, emitted: DataFrame, watermark) -> DataFrame:
-        per_day = first.groupBy("search_id", times.utc_date("event_time").alias("day")).agg(
-            F.count(F.lit(1)).alias("new_postings")
-        )
-        ready = per_day if watermark is None else per_day.where(
-            F.unix_micros(F.date_add("day", 1).cast("timestamp")) <= F.lit(watermark)
-        )
-        return ready.join(emitted.select("search_id", "day"), ["search_id", "day"], "left_anti")
+    def new_postings(days: DataFrame) -> DataFrame:
+        """First day of every posting that no earlier closed day holds."""
+        first = days.groupBy("search_id", "jobId").agg(F.to_date(F.min("window.start")).alias("day"))
+        return first.join(read_shares(spark, seen_root, FIRST_DAY), ["search_id", "jobId"], "left_anti")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        obs = _timed_items(batch, spark, folder).select(
-            "search_id", "jobId", "event_time", "snapshot_id", "item_pos", F.lit(None).cast("string").alias("seniority")
-        )
-        state = _merge_first(latest(spark, state_root, FIRST_OBS_SCHEMA), obs)
-        publish(state, state_root)
-        watermark = _advance_watermark(spark, mark_root, obs)
-        if watermark is None:
-            return
-        emitted = latest(spark, out_root, DAY_SCHEMA)
-        new_rows = closed_days(latest(spark, state_root, FIRST_OBS_SCHEMA), emitted, watermark)
-        publish(emitted.unionByName(new_rows), out_root)
+    def per_day(postings: DataFrame) -> DataFrame:
+        return postings.groupBy("search_id", "day").agg(F.count("*").alias("new_postings"))
 
-    run_until_caught_up(table_stream(spark, folder, "posting_items", max_files_per_trigger), on_batch, checkpoint)
-    # The input is drained: no later run can arrive, so every remaining day closes.
-    emitted = latest(spark, out_root, DAY_SCHEMA)
-    rest = closed_days(latest(spark, state_root, FIRST_OBS_SCHEMA), emitted, None)
-    publish(emitted.unionByName(rest), out_root)
-    return latest(spark, out_root, DAY_SCHEMA)
+    def on_closed_days(days: DataFrame, batch_id: int) -> None:
+        # The counts go first: a batch replayed between the two writes still finds its postings unseen.
+        new = new_postings(days)
+        add_share(per_day(new), days_root, batch_id)
+        add_share(new, seen_root, batch_id)
+
+    run_until_caught_up(sightings, on_closed_days, checkpoint)
+    still_open = new_postings(open_groups(spark, checkpoint).select("key.*"))
+    return read_shares(spark, days_root, DAY_COUNT).unionByName(per_day(still_open))
 
 
 # ------------------------------------------------------------- item dedupe
 
-PENDING_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("item_pos", T.IntegerType()),
-        T.StructField("jobId", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-    ]
-)
-KEPT_SCHEMA = PENDING_SCHEMA
-LAST_KEPT_SCHEMA = T.StructType(
-    [T.StructField("jobId", T.StringType()), T.StructField("last_kept", T.TimestampType())]
-)
-DECIDE_SCHEMA = "snapshot_id long, item_pos int, jobId string, event_time timestamp, kept boolean"
+ITEM = "snapshot_id bigint, item_pos int, jobId string, event_time timestamp"
 
 
-def _decide_sorted(batches):
-    """Greedy pass over observations sorted by (jobId, event time, run, position):
-    keep an item when the posting's last kept item is more than 30 days older.
+def pass_reposts(items: DataFrame, kept: DataFrame) -> DataFrame:
+    """Items more than 30 days after the last kept item of their posting, in event-time order.
 
-    Rows without snapshot_id carry ``last_kept`` from earlier micro-batches and
-    sort first within their posting. One pass per partition, no per-group calls.
+    ``items`` holds at most one row per posting and instant, none earlier than those
+    of ``kept``. Every round keeps each posting's earliest item that is still free,
+    so the rounds grow with the time that ``items`` spans, not with its rows.
     """
-    window = np.timedelta64(REPOST_WINDOW_SECONDS, "s")
-    current, last = None, None
-    for pdf in batches:
-        jobs = pdf["jobId"].to_numpy()
-        times_ = pdf["event_time"].to_numpy()
-        carried = pdf["last_kept"].to_numpy()
-        is_item = pdf["snapshot_id"].notna().to_numpy()
-        kept = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            if jobs[i] != current:
-                current, last = jobs[i], None
-            if not is_item[i]:
-                last = None if pd.isna(carried[i]) else carried[i]
-                continue
-            if last is None or times_[i] - last > window:
-                kept[i] = True
-                last = times_[i]
-        out = pdf.loc[is_item, ["snapshot_id", "item_pos", "jobId", "event_time"]].copy()
-        out["kept"] = kept[is_item]
-        yield out
+    last = kept.groupBy("jobId").agg(F.max("event_time").alias("last_kept"))
+    rounds = [kept.limit(0)]
+    while True:
+        free = F.col("last_kept").isNull() | (F.col("event_time") > F.col("last_kept") + REPOST_WINDOW)
+        items = items.join(last, "jobId", "left").where(free).drop("last_kept").checkpoint()
+        if items.isEmpty():
+            return reduce(DataFrame.unionByName, rounds)
+        first = items.groupBy("jobId").agg(F.min(F.struct("event_time", "snapshot_id", "item_pos")).alias("item"))
+        first = first.select("item.snapshot_id", "item.item_pos", "jobId", "item.event_time").checkpoint()
+        rounds.append(first)
+        last = first.select("jobId", F.col("event_time").alias("last_kept"))
 
 
 def streaming_item_dedupe(
@@ -251,107 +177,70 @@ def streaming_item_dedupe(
 ) -> DataFrame:
     """Items whose posting was not passed in the previous 30 days, decided in event-time order."""
     root, checkpoint = _paths(spark, "item_dedupe", work_dir)
-    pend_root, kept_root, last_root, mark_root = (
-        os.path.join(root, p) for p in ("pending", "kept", "last_kept", "watermark")
+    kept_root = os.path.join(root, "kept")
+    items = table_stream(spark, folder, "posting_items", max_files_per_trigger).select("snapshot_id", "item_pos", "jobId")
+    instants = (
+        _timed_items(items, spark, folder)
+        .withWatermark("event_time", LATENESS)
+        .groupBy("jobId", "event_time")
+        .agg(F.min(F.struct("snapshot_id", "item_pos")).alias("item"))
     )
 
-    def release(pending: DataFrame, cutoff) -> None:
-        ready = pending if cutoff is None else pending.where(F.unix_micros("event_time") < F.lit(cutoff))
-        last = latest(spark, last_root, LAST_KEPT_SCHEMA)
-        carried = last.join(ready.select("jobId").distinct(), "jobId").select(
-            F.lit(None).cast("long").alias("snapshot_id"), F.lit(None).cast("int").alias("item_pos"), "jobId",
-            F.lit(None).cast("timestamp").alias("event_time"), "last_kept"
-        )
-        work = ready.withColumn("last_kept", F.lit(None).cast("timestamp")).unionByName(carried)
-        ordered = work.repartition("jobId").sortWithinPartitions(
-            "jobId", F.col("event_time").asc_nulls_first(), "snapshot_id", "item_pos"
-        )
-        decided = ordered.mapInPandas(_decide_sorted, DECIDE_SCHEMA)
-        decided = decided.checkpoint()
-        kept = decided.where("kept").drop("kept")
-        publish(latest(spark, kept_root, KEPT_SCHEMA).unionByName(kept), kept_root)
-        newest = kept.groupBy("jobId").agg(F.max("event_time").alias("last_kept"))
-        merged = last.unionByName(newest).groupBy("jobId").agg(F.max("last_kept").alias("last_kept"))
-        if cutoff is not None:
-            # Only postings kept within the window before the watermark can still block an item.
-            merged = merged.where(F.unix_micros("last_kept") >= F.lit(cutoff - REPOST_WINDOW_SECONDS * 1_000_000))
-        publish(merged, last_root)
-        rest = pending.where(F.lit(False)) if cutoff is None else pending.where(F.unix_micros("event_time") >= F.lit(cutoff))
-        publish(rest, pend_root)
+    def passed(ready: DataFrame) -> DataFrame:
+        """Those of ``ready`` to keep; of the kept items only those of the last 30 days matter."""
+        since = ready.agg((F.min("event_time") - REPOST_WINDOW).alias("since")).first()["since"]
+        kept = read_shares(spark, kept_root, ITEM).where(F.col("event_time") >= F.lit(since))
+        return pass_reposts(ready.select("item.snapshot_id", "item.item_pos", "jobId", "event_time"), kept)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        obs = _timed_items(batch, spark, folder).select("snapshot_id", "item_pos", "jobId", "event_time")
-        pending = latest(spark, pend_root, PENDING_SCHEMA).unionByName(obs).dropDuplicates(["snapshot_id", "item_pos"])
-        pending = pending.checkpoint()
-        watermark = _advance_watermark(spark, mark_root, obs)
-        if watermark is None:
-            publish(pending, pend_root)
-            return
-        release(pending, watermark)
+    def on_batch(ready: DataFrame, batch_id: int) -> None:
+        if not has_share(spark, kept_root, batch_id):
+            add_share(passed(ready.checkpoint()), kept_root, batch_id)
 
-    run_until_caught_up(table_stream(spark, folder, "posting_items", max_files_per_trigger), on_batch, checkpoint)
-    release(latest(spark, pend_root, PENDING_SCHEMA).checkpoint(), None)
-    return latest(spark, kept_root, KEPT_SCHEMA)
+    run_until_caught_up(instants, on_batch, checkpoint)
+    waiting = open_groups(spark, checkpoint).select("key.jobId", "key.event_time", F.col("value.min").alias("item"))
+    return read_shares(spark, kept_root, ITEM).unionByName(passed(waiting))
 
 
 # ------------------------------------------------------------- file monitor
 
-MONITOR_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("files", T.LongType()),
-        T.StructField("ok", T.LongType()),
-        T.StructField("empty", T.LongType()),
-        T.StructField("corrupt", T.LongType()),
-        T.StructField("late", T.LongType()),
-    ]
-)
+HOUR = "hour timestamp, files bigint, ok bigint, empty bigint, corrupt bigint, late bigint"
+FILE_COUNTS = ["files", "ok", "empty", "corrupt", "late"]
 
 
 def streaming_file_monitor(
     spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per landing hour: files arrived, usable, empty, corrupt and late; alert rows for corrupt hours."""
+    """Per landing hour: files arrived, usable, empty, corrupt and late; one alert row for each hour with a corrupt file."""
     root, checkpoint = _paths(spark, "file_monitor", work_dir)
-    table_root, alert_root = os.path.join(root, "hours"), os.path.join(root, "alerts")
-    files = table_stream(spark, folder, "snapshot_files", max_files_per_trigger)
-    checked = landing.with_status(files).withColumn(
-        "late",
-        (F.col("status") != "corrupt")
-        & (F.unix_micros("landed_at") - F.unix_micros(times.parse_instant("env.ingested_at_utc")) > LATE_FILE_SECONDS * 1_000_000),
-    )
-    hourly = (
-        checked.withWatermark("landed_at", "1 day")
-        .groupBy(F.window("landed_at", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("files"),
-            F.count_if(F.col("status") == "ok").alias("ok"),
-            F.count_if(F.col("status") == "empty").alias("empty"),
-            F.count_if(F.col("status") == "corrupt").alias("corrupt"),
-            F.count_if(F.coalesce("late", F.lit(False))).alias("late"),
-        )
-        .select(F.col("w.start").alias("hour"), "files", "ok", "empty", "corrupt", "late")
-    )
+    hours_root, alerts_root = os.path.join(root, "hours"), os.path.join(root, "alerts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = latest(spark, table_root, MONITOR_SCHEMA)
-        merged = current.join(batch.select("hour"), "hour", "left_anti").unionByName(batch)
-        publish(merged, table_root)
-        alerts = batch.where(F.col("corrupt") > 0)
+        late = F.col("landed_at") - times.parse_instant("env.ingested_at_utc") > LATE_FILE
+        hours = (
+            landing.with_status(batch)
+            .groupBy(F.date_trunc("hour", "landed_at").alias("hour"))
+            .agg(
+                F.count("*").alias("files"),
+                *[F.count_if(F.col("status") == s).alias(s) for s in ("ok", "empty", "corrupt")],
+                F.count_if((F.col("status") != "corrupt") & late).alias("late"),
+            )
+        )
+        hours = hours.checkpoint()
+        alerted = read_shares(spark, alerts_root, HOUR)
+        alerts = hours.where("corrupt > 0").join(alerted, "hour", "left_anti")
         if not alerts.isEmpty():
-            alerts.write.mode("append").parquet(alert_root)
-            log.warning("corrupt snapshot files landed in %d hours", alerts.count())
+            log.warning("corrupt snapshot files landed; see the alerts in %s", alerts_root)
+            add_share(alerts, alerts_root, batch_id)
+        add_share(hours, hours_root, batch_id)
 
-    query = (
-        hourly.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return latest(spark, table_root, MONITOR_SCHEMA)
+    run_until_caught_up(table_stream(spark, folder, "snapshot_files", max_files_per_trigger), on_batch, checkpoint)
+    return read_shares(spark, hours_root, HOUR).groupBy("hour").agg(*[F.sum(c).alias(c) for c in FILE_COUNTS])
 
 
 # --------------------------------------------------------- incremental load
 
+APPLIED = "jobId string, landing struct<landed_at: timestamp, file_path: string>"
+
 
 def streaming_landing_load(
     spark: SparkSession,
@@ -362,12 +251,14 @@ def streaming_landing_load(
 ) -> DataFrame:
     """Continuously validate landed files, transform the usable ones and upsert them.
 
-    Each usable file is one snapshot loaded with its landing time; within a
-    micro-batch files apply in (landed_at, file_path) order, so per posting the
-    last-landed file wins. Corrupt files go to a quarantine table with a reason.
+    Each usable file is one snapshot loaded with its landing time. Per posting the
+    last-landed file wins (ties: file path), also when files are read out of order.
+    Corrupt files go to a quarantine table with a reason.
     """
     root, checkpoint = _paths(spark, "landing_load", work_dir)
-    wh_root, quarantine_root, keyless_root = (os.path.join(root, p) for p in ("warehouse", "quarantine", "keyless"))
+    wh_root, applied_root, quarantine_root, keyless_root = (
+        os.path.join(root, p) for p in ("warehouse", "applied", "quarantine", "keyless")
+    )
     base = base if base is not None else warehouse.conform(tables.read_table(spark, folder, "jobs_warehouse"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -379,26 +270,29 @@ def streaming_landing_load(
             .when(F.col("env").isNull(), "not one complete JSON object")
             .otherwise("no items array").alias("reason"),
         )
-        bad.write.mode("append").parquet(quarantine_root)
-        items = landing.scan(checked.where(F.col("status") != "corrupt").select("file_path", "body")).join(
-            checked.select("file_path", "landed_at"), "file_path"
-        )
-        keyless = items.where(F.col("jobId").isNull()).groupBy("file_path").agg(F.count(F.lit(1)).alias("keyless_items"))
-        keyless.write.mode("append").parquet(keyless_root)
-        order = Window.partitionBy("jobId").orderBy(
-            F.col("landed_at").desc(), F.col("file_path").desc(), F.col("item_pos").asc()
-        )
-        last = items.where(F.col("jobId").isNotNull()).withColumn("_r", F.row_number().over(order)).where("_r = 1")
+        add_share(bad, quarantine_root, batch_id)
+        items = landing.items_of(checked, "landed_at").drop("jobDescription")
+        keyless = items.where(F.col("jobId").isNull()).groupBy("file_path").agg(F.count("*").alias("keyless_items"))
+        add_share(keyless, keyless_root, batch_id)
+
+        file = F.struct("landed_at", "file_path")
+        keyed = items.where(F.col("jobId").isNotNull()).withColumn("landing", file)
+        row = F.struct(*[c for c in keyed.columns if c != "jobId"])
+        last = keyed.groupBy("jobId").agg(F.max_by(row, F.struct("landing", -F.col("item_pos"))).alias("row"))
+        applied = read_shares(spark, applied_root, APPLIED).groupBy("jobId").agg(F.max("landing").alias("before"))
+        last = last.select("jobId", "row.*").join(applied, "jobId", "left")
+        last = last.where(F.col("before").isNull() | (F.col("landing") >= F.col("before"))).checkpoint()
+
         shaped = last.withColumns(
             {
                 "jobTitleClean": text.clean_title("jobTitle"),
                 "seniority": text.derive_seniority("jobTitle", "experienceLevel"),
                 "city": text.extract_city("location"),
             }
-        ).select(*PROCESSED_COLUMNS, "landed_at")
-        stamped = upsert.stamp(shaped, F.col("landed_at"))
+        )
         current = warehouse.read_latest(spark, wh_root, base)
-        warehouse.publish(upsert.merge(current, stamped), wh_root)
+        warehouse.publish(upsert.merge(current, upsert.stamp(shaped, F.col("landed_at"))), wh_root)
+        add_share(last.select("jobId", "landing"), applied_root, batch_id)
 
     run_until_caught_up(table_stream(spark, folder, "snapshot_files", max_files_per_trigger), on_batch, checkpoint)
     return warehouse.read_latest(spark, wh_root, base)

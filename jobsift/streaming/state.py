@@ -1,16 +1,15 @@
-"""Building blocks for the streaming jobs: table streams, versioned state
-tables and the run loop.
-
-State that must survive restarts lives in versioned Parquet tables under the
-job's folder (a new complete version per micro-batch, readers take the
-newest), and the stream's own checkpoint records which input was applied.
-Every batch function merges with ``min``/``max``-style rules, so replaying a
-batch after a failure leaves the same state.
+"""Building blocks for the streaming jobs: table streams, the run loop, and
+tables that grow by one share for each micro-batch.
+
+A share is written once: a batch that is replayed after a failure finds its
+finished share and leaves it, and an unfinished share is never read. Batches
+therefore write only what they add, and nothing is counted twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,6 @@ from pyspark.sql import types as T
 from ..sources import storage
 from ..sources.tables import read_table, table_path
 
-VERSION_PREFIX = "v-"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,23 +33,31 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
-def latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version of a state table; empty when none exists."""
-    names = [d for d in storage.list_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
-    done = [d for d in names if storage.exists(spark, os.path.join(root, d, "_SUCCESS"))]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(root, done[-1]))
+def _finished_shares(spark: SparkSession, root: str, prefix: str = "batch-") -> list[str]:
+    paths = [os.path.join(root, d) for d in storage.list_dirs(spark, root) if d.startswith(prefix)]
+    return [p for p in paths if storage.exists(spark, os.path.join(p, "_SUCCESS"))]
+
+
+def has_share(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether the micro-batch has finished its share of the table at ``root``."""
+    return bool(_finished_shares(spark, root, f"batch-{batch_id}-"))
+
+
+def add_share(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as what one micro-batch adds to the table at ``root``, unless it already has."""
+    if not has_share(df.sparkSession, root, batch_id):
+        df.write.parquet(os.path.join(root, f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"))
+
+
+def read_shares(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All finished shares of the table at ``root``; empty when there are none."""
+    paths = _finished_shares(spark, root)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the state table at ``root``."""
-    spark = df.sparkSession
-    names = [d for d in storage.list_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
-    number = max((int(d[len(VERSION_PREFIX):]) for d in names), default=0) + 1
-    path = os.path.join(root, f"{VERSION_PREFIX}{number:06d}")
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def open_groups(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Groups (key, value) that a finished streaming aggregate still holds back for late rows."""
+    return spark.read.format("statestore").load(checkpoint).select("key", "value")
 
 
 def run_until_caught_up(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:

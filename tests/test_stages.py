@@ -48,7 +48,7 @@ def test_csv_round_trip_is_text_of_the_rows(spark, sf_dir):
 def test_failed_publish_leaves_previous_version(spark, sf_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    from jobsift.sources import warehouse
+    from jobsift.sources import versions, warehouse
 
     root = str(tmp_path / "wh")
     base = L.base_warehouse(spark, sf_dir)
@@ -59,7 +59,7 @@ def test_failed_publish_leaves_previous_version(spark, sf_dir, tmp_path):
     with pytest.raises(Exception):
         warehouse.publish(broken, root)
     assert rows_of(warehouse.read_latest(spark, root)) == rows_of(base)
-    assert len(warehouse.complete_versions(spark, root)) == 1
+    assert versions.latest_path(spark, root) == versions.path_of(root, 1)
 
 
 def test_repeated_merge_only_moves_load_time(spark, sf_dir):
