@@ -1,7 +1,7 @@
 """Column functions: posting text rules, times, keyword shaping and skill matching."""
 
 from .keywords import coerce_score, flatten_keywords
-from .skills import literal_profile, match_score, matched_keywords, unmatched_keywords
+from .skills import Skill, match_score, matched_keywords, mentioned_skills, profile_of, unmatched_keywords
 from .text import (
     clean_title,
     collapse_ws,
@@ -16,6 +16,7 @@ from .text import (
 from .times import parse_instant, parse_published, render_utc, window_seconds
 
 __all__ = [
+    "Skill",
     "clean_title",
     "coerce_score",
     "collapse_ws",
@@ -24,12 +25,13 @@ __all__ = [
     "extract_city",
     "flatten_keywords",
     "is_blank",
-    "literal_profile",
     "match_score",
     "matched_keywords",
+    "mentioned_skills",
     "normalize_key",
     "parse_instant",
     "parse_published",
+    "profile_of",
     "render_utc",
     "strip_ws",
     "unmatched_keywords",

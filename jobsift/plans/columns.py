@@ -252,45 +252,48 @@ WHERE list_contains(unmatchedKeywords, 'SQL')
 # ------------------------------------------------------------------- scoring
 
 
-def items_with_run_profile(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """Distinct items with their run's scoring profile attached."""
-    df = tables.items(spark, folder, *cols)
-    return df.join(tables.run_profiles(spark, folder), "snapshot_id", "left").withColumn(
-        "profile", F.coalesce("profile", F.array().cast(tables.PROFILE_TYPE))
-    )
+def items_with_mentions(spark: SparkSession, folder: str, skills_: list[skills.Skill], *cols: str) -> DataFrame:
+    """Distinct items with the skills their description mentions; the description itself is never shuffled."""
+    stored = tables.raw_items(spark, folder, "jobDescription", *cols)
+    mentioned = skills.mentioned_skills(F.col("jobDescription"), skills_)
+    return stored.select("snapshot_id", "item_pos", *cols, mentioned.alias("mentioned")).distinct()
+
+
+def items_with_run_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct items with the skills they mention and their run's scoring profile."""
+    known = tables.skills(spark, folder)
+    found = items_with_mentions(spark, folder, known).join(tables.run_profile_ids(spark, folder), "snapshot_id", "left")
+    return found.withColumn("profile", skills.profile_of(F.col("profile_id"), known))
 
 
 def match_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's run profile split into keywords its description mentions and the rest."""
-    df = items_with_run_profile(spark, folder, "jobDescription")
-    matched = skills.matched_keywords(F.col("jobDescription"), F.col("profile"))
-    return df.select("snapshot_id", "item_pos", "profile_id", "profile", matched.alias("matched")).select(
+    found = F.col("mentioned"), F.col("profile")
+    return items_with_run_profile(spark, folder).select(
         "snapshot_id",
         "item_pos",
         "profile_id",
-        "matched",
-        skills.unmatched_keywords(F.col("profile"), F.col("matched")).alias("unmatched"),
+        skills.matched_keywords(*found).alias("matched"),
+        skills.unmatched_keywords(*found).alias("unmatched"),
     )
 
 
 def match_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's description scored against its run profile, as whole percent."""
-    df = items_with_run_profile(spark, folder, "jobDescription")
-    matched = skills.matched_keywords(F.col("jobDescription"), F.col("profile"))
-    return df.select("snapshot_id", "item_pos", skills.match_score(matched, F.col("profile")).alias("score"))
+    matched = skills.matched_keywords(F.col("mentioned"), F.col("profile"))
+    score = skills.match_score(matched, F.col("profile"))
+    return items_with_run_profile(spark, folder).select("snapshot_id", "item_pos", score.alias("score"))
 
 
 def rescore_snapshots(spark: SparkSession, folder: str, profile_id: int = 1) -> DataFrame:
     """Every item rescored against one chosen profile, compared with the supplied score."""
-    df = tables.with_profile(
-        tables.items(spark, folder, "jobDescription", "keywordMatchScorePercentage"), spark, folder, profile_id
-    )
-    matched = skills.matched_keywords(F.col("jobDescription"), F.col("profile"))
-    scored = df.select(
+    known = tables.skills(spark, folder, profile_id)
+    profile = skills.profile_of(F.lit(profile_id), known)
+    scored = items_with_mentions(spark, folder, known, "keywordMatchScorePercentage").select(
         "snapshot_id",
         "item_pos",
-        matched.alias("matched"),
-        skills.match_score(matched, F.col("profile")).alias("rescored"),
+        skills.matched_keywords(F.col("mentioned"), profile).alias("matched"),
+        skills.match_score(F.col("mentioned"), profile).alias("rescored"),
         F.col("keywordMatchScorePercentage").alias("supplied"),
     )
     supplied = keywords.coerce_score("supplied")

@@ -46,13 +46,15 @@ def search_items(spark: SparkSession, folder: str, search_id: int | None = None,
     ranked = top.withColumn(
         "item_pos", (F.row_number().over(Window.orderBy(published.desc(), F.col("jobId").asc())) - 1).cast("int")
     )
-    scored = tables.with_profile(ranked, spark, folder, int(spec["profile_id"]))
-    scored = scored.withColumn("matchedKeywords", skills.matched_keywords(F.col("jobDescription"), F.col("profile")))
-    matched = F.col("matchedKeywords")
-    out = scored.withColumns(
+    known = tables.skills(spark, folder, int(spec["profile_id"]))
+    profile = skills.profile_of(F.lit(int(spec["profile_id"])), known)
+    found = ranked.withColumn("mentioned", skills.mentioned_skills(F.col("jobDescription"), known))
+    mentioned = F.col("mentioned")
+    out = found.withColumns(
         {
-            "unmatchedKeywords": skills.unmatched_keywords(F.col("profile"), matched),
-            "keywordMatchScorePercentage": skills.match_score(matched, F.col("profile")).cast("double"),
+            "matchedKeywords": skills.matched_keywords(mentioned, profile),
+            "unmatchedKeywords": skills.unmatched_keywords(mentioned, profile),
+            "keywordMatchScorePercentage": skills.match_score(mentioned, profile).cast("double"),
         }
     )
     return out.select(F.lit(spec["search_id"]).cast("bigint").alias("search_id"), "item_pos", *ITEM_FIELDS)

@@ -1,56 +1,62 @@
-"""Skill matching that reads meaning around the keyword: negation and synonyms.
-
-A plain keyword match counts "no Python required" as asking for Python. Here a
-mention counts only when its clause does not negate it (a negation cue before
-it, or a phrase such as "not required" after it, within the clause), in the
-languages the postings use. Synonyms are the profile's aliases: any alias
-counts for its canonical keyword. Everything is column expressions over each
-item and its run's profile: no explode, no shuffle beyond the profile lookup.
+"""Skills that a posting asks for by meaning, whatever its wording.
+
+Every passage of a description and every skill come as vectors of one text
+model; a skill has one vector for being asked for and one for being declined.
+"No Python needed" mentions the keyword but points the declining way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions import skills
 from ..sources import tables
 
-NEG_PROFILE_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("position", T.IntegerType()),
-            T.StructField("keyword", T.StringType()),
-            T.StructField("pattern", T.StringType()),
-            T.StructField("negated", T.StringType()),
-        ]
-    )
-)
+# Least cosine with a skill's vector. A passage about two skills at once still has about 0.7 with each.
+SAME_MEANING = 0.5
+
+
+def _directions(vectors: pd.Series) -> np.ndarray:
+    """Vectors at unit length; null, zero and non-finite ones become zeros, which are like nothing."""
+    width = max((len(v) for v in vectors if v is not None), default=0)
+    usable = [v if v is not None and len(v) == width and np.isfinite(v).all() else np.zeros(width) for v in vectors]
+    matrix = np.array(usable, dtype=float).reshape(len(usable), width)
+    length = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, length, out=np.zeros_like(matrix), where=length > 0)
+
+
+def skill_meanings(vector: Column, skill_vectors: pd.DataFrame, threshold: float = SAME_MEANING) -> Column:
+    """What a passage says of each skill it is about: ``array<struct<similarity, asked, skill_id>>``."""
+    asked, declined = _directions(skill_vectors["asked"]), _directions(skill_vectors["declined"])
+    ids = skill_vectors["skill_id"].tolist()
+
+    def about(vectors: pd.Series) -> pd.Series:
+        passages = _directions(vectors)
+        if not passages.shape[1]:
+            return pd.Series([[] for _ in vectors])
+        ask, decline = passages @ asked.T, passages @ declined.T
+        best = np.maximum(ask, decline)
+        return pd.Series(
+            [
+                [(float(best[i, j]), bool(ask[i, j] >= decline[i, j]), ids[j]) for j in np.flatnonzero(best[i] >= threshold)]
+                for i in range(len(passages))
+            ]
+        )
+
+    return F.pandas_udf(about, "array<struct<similarity: double, asked: boolean, skill_id: bigint>>")(vector)
 
 
 def semantic_skill_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Per item: profile keywords affirmed by the description, keywords only mentioned
-    negatively, the negation-aware score, and the plain keyword score for comparison."""
-    items = tables.items(spark, folder, "jobDescription")
-    snaps = tables.read_table(spark, folder, "snapshots").select("snapshot_id", "search_id").distinct()
-    specs = tables.read_table(spark, folder, "search_specs").select("search_id", "profile_id")
-    profiles = snaps.join(specs, "search_id").join(tables.negation_profile_arrays(spark, folder), "profile_id", "left")
-    df = items.join(profiles.select("snapshot_id", "profile_id", "profile"), "snapshot_id", "left").withColumn(
-        "profile", F.coalesce("profile", F.array().cast(NEG_PROFILE_TYPE))
-    )
-    df = df.withColumns(
-        {
-            "affirmed": skills.affirmed_keywords(F.col("jobDescription"), F.col("profile")),
-            "mentioned": skills.matched_keywords(F.col("jobDescription"), F.col("profile")),
-        }
-    )
-    return df.select(
-        "snapshot_id",
-        "item_pos",
-        "profile_id",
-        F.col("affirmed").alias("matched"),
-        F.array_except("mentioned", "affirmed").alias("negated"),
-        skills.match_score(F.col("affirmed"), F.col("profile")).alias("semantic_score"),
-        skills.match_score(F.col("mentioned"), F.col("profile")).alias("keyword_score"),
-    )
+    """One row per posting and profile skill that its description is about: asked for or declined, and how clearly.
+
+    Where passages disagree, the one closest to the skill decides.
+    """
+    # One row per profile keyword: a short list that people keep by hand.
+    meanings = tables.read_table(spark, folder, "skill_vectors").select("skill_id", "asked", "declined").toPandas()
+    passages = tables.read_table(spark, folder, "posting_vectors").select("jobId", "vector")
+    said = passages.select("jobId", F.explode(skill_meanings(F.col("vector"), meanings)).alias("said"))
+    clearest = said.groupBy("jobId", "said.skill_id").agg(F.max("said").alias("said"))
+    profiles = tables.read_table(spark, folder, "skill_profiles").select("skill_id", "profile_id", "keyword")
+    return clearest.join(profiles, "skill_id").select("jobId", "profile_id", "keyword", "said.asked", "said.similarity")

@@ -12,10 +12,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.skills import negated_mention_pattern
-from ..functions.text import whole_term_pattern_col
+from ..functions.skills import Skill
 from ..functions.times import parse_instant
 from ..session import use_utc
 
@@ -36,16 +34,6 @@ ITEM_FIELDS = [
     "jobUrl",
 ]
 
-PROFILE_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("position", T.IntegerType()),
-            T.StructField("keyword", T.StringType()),
-            T.StructField("pattern", T.StringType()),
-        ]
-    )
-)
-
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -108,62 +96,16 @@ def newest_first(ts: str = "ingested_at", snap: str = "snapshot_id") -> list[Col
     return [F.col(ts).desc_nulls_last(), F.col(snap).desc()]
 
 
-def profile_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    """(profile_id, profile): each profile's keywords with match patterns, by position."""
-    sp = read_table(spark, folder, "skill_profiles")
-    terms = F.concat(F.array("keyword"), F.coalesce("aliases", F.array().cast("array<string>")))
-    entries = sp.select(
-        "profile_id",
-        F.struct(
-            F.col("position").cast("int").alias("position"),
-            F.col("keyword"),
-            whole_term_pattern_col(terms).alias("pattern"),
-        ).alias("k"),
-    )
-    return entries.groupBy("profile_id").agg(F.array_sort(F.collect_list("k")).alias("profile"))
-
-
-def search_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """(search_id, profile_id, profile) for every saved search; a profile without rows is []."""
-    specs = read_table(spark, folder, "search_specs").select("search_id", "profile_id")
-    arrays = profile_arrays(spark, folder)
-    return specs.join(arrays, "profile_id", "left").select(
-        "search_id",
-        "profile_id",
-        F.coalesce("profile", F.array().cast(PROFILE_TYPE)).alias("profile"),
-    )
+def skills(spark: SparkSession, folder: str, profile_id: int | None = None) -> list[Skill]:
+    """All profiles' skills, or one profile's, by position. People keep this short list by hand, so it fits the driver."""
+    rows = read_table(spark, folder, "skill_profiles")
+    if profile_id is not None:
+        rows = rows.where(F.col("profile_id") == profile_id)
+    return [Skill(*r) for r in rows.orderBy("profile_id", "position").select("profile_id", "keyword", "aliases").collect()]
 
 
-def run_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """(snapshot_id, profile_id, profile): the scoring profile of each run's search."""
+def run_profile_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """(snapshot_id, profile_id): the scoring profile of each run's search."""
     snaps = read_table(spark, folder, "snapshots").select("snapshot_id", "search_id").distinct()
-    return snaps.join(search_profiles(spark, folder), "search_id", "left").select(
-        "snapshot_id",
-        "profile_id",
-        F.coalesce("profile", F.array().cast(PROFILE_TYPE)).alias("profile"),
-    )
-
-
-def with_profile(df: DataFrame, spark: SparkSession, folder: str, profile_id: int) -> DataFrame:
-    """Attach one chosen profile to every row of ``df`` as column ``profile``."""
-    arrays = profile_arrays(spark, folder).where(F.col("profile_id") == profile_id)
-    keyed = df.withColumn("profile_id", F.lit(profile_id).cast("bigint"))
-    return keyed.join(F.broadcast(arrays), "profile_id", "left").withColumn(
-        "profile", F.coalesce("profile", F.array().cast(PROFILE_TYPE))
-    )
-
-
-def negation_profile_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    """(profile_id, profile) with each keyword's mention and negated-mention patterns."""
-    sp = read_table(spark, folder, "skill_profiles")
-    terms = F.concat(F.array("keyword"), F.coalesce("aliases", F.array().cast("array<string>")))
-    entries = sp.select(
-        "profile_id",
-        F.struct(
-            F.col("position").cast("int").alias("position"),
-            F.col("keyword"),
-            whole_term_pattern_col(terms).alias("pattern"),
-            negated_mention_pattern(terms).alias("negated"),
-        ).alias("k"),
-    )
-    return entries.groupBy("profile_id").agg(F.array_sort(F.collect_list("k")).alias("profile"))
+    specs = read_table(spark, folder, "search_specs").select("search_id", "profile_id")
+    return snaps.join(specs, "search_id", "left").select("snapshot_id", "profile_id")

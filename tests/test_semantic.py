@@ -1,53 +1,31 @@
-"""Negation-aware skill matching on made-up descriptions."""
+"""Skills by meaning: hand-made vectors, and agreement with the keywords in real postings."""
 
 from __future__ import annotations
 
-import pytest
+import pandas as pd
 from pyspark.sql import functions as F
 
-from jobsift.functions import skills
-from jobsift.functions.text import whole_term_pattern
+from jobsift.plans import columns
 from jobsift.plans import semantic as S
 
 
-def profile():
-    return F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(k).alias("keyword"),
-                F.lit(whole_term_pattern([k, *a])).alias("pattern"),
-                skills.negated_mention_pattern(F.array(*[F.lit(x) for x in [k, *a]])).alias("negated"),
-            )
-            for i, (k, a) in enumerate(skills.DEFAULT_PROFILE)
-        ]
-    )
-
-
-# Made-up posting texts for the test.
-@pytest.mark.parametrize(
-    "text,affirmed",
-    [
-        ("no Python required", []),
-        ("Python is not required. SQL daily.", ["SQL"]),
-        ("We use Python. No Java.", ["Python"]),
-        ("Experience with PostgreSQL and GitHub", ["SQL", "Git"]),
-        ("without Azure Databricks; C++ is a plus", ["C++"]),
-        ("Znajomość Python nie jest wymagana", []),
-        ("Kein SQL, aber Spark", ["PySpark"]),
-        ("Python, not Java, and never ML", ["Python"]),
-        (None, []),
-    ],
-)
-def test_affirmed(spark, text, affirmed):
-    df = spark.createDataFrame([(text,)], "t string")
-    assert df.select(skills.affirmed_keywords(F.col("t"), profile()).alias("a")).first()["a"] == affirmed
-
-
-def test_job_on_tables(spark, sf_dir):
-    out = S.semantic_skill_match(spark, sf_dir)
-    assert out.count() == spark.read.parquet(f"{sf_dir}/posting_items.parquet").select("snapshot_id", "item_pos").distinct().count()
-    bad = out.where(
-        (F.col("semantic_score") > F.col("keyword_score")) | (F.size(F.array_intersect("matched", "negated")) > 0)
-    )
-    assert bad.count() == 0
+def test_meanings_by_hand(spark):
+    known = pd.DataFrame({"skill_id": [1, 2], "asked": [[1.0, 0, 0], [0, 1.0, 0]], "declined": [[0.8, 0, 0.6], [0, 0.8, 0.6]]})
+    passages = [[2.0, 0.0, 0.0], [0.8, 0.0, 0.7], [1.0, 1.0, 0.0], [0.0, 0.0, 0.0], None, [-1.0, 0.0, 0.0], [float("nan"), 1.0, 0.0]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(passages)], "i int, v array<float>").coalesce(1)
+    said = df.select("i", S.skill_meanings(F.col("v"), known).alias("said")).collect()
+    assert {r.i: [(s.skill_id, s.asked) for s in r.said] for r in said} == {
+        0: [(1, True)], 1: [(1, False)], 2: [(1, True), (2, True)], 3: [], 4: [], 5: [], 6: []
+    }
+
+
+def test_asked_skills_are_mostly_mentioned(spark, sf_dir):
+    found = S.semantic_skill_match(spark, sf_dir)
+    assert found.count() == found.select("jobId", "profile_id", "keyword").distinct().count() > 0
+    items = spark.read.parquet(f"{sf_dir}/posting_items.parquet").select("snapshot_id", "item_pos", "jobId").distinct()
+    matched = columns.rescore_snapshots(spark, sf_dir).join(items, ["snapshot_id", "item_pos"])
+    matched = matched.select("jobId", F.explode("matched").alias("keyword")).distinct().withColumn("hit", F.lit(1))
+    asked = found.where("asked and profile_id = 1").join(matched, ["jobId", "keyword"], "left")
+    share = asked.agg(F.count("hit") / F.count("*")).first()[0]
+    print("asked skills also mentioned:", share)
+    assert share > 0.5

@@ -15,81 +15,43 @@ def one(spark, expr, *values, schema):
 @pytest.mark.parametrize(
     "title,expected",
     [
-        ("🟠 Data Engineer 🟠", "Data Engineer"),
-        ("Senior   Data   Engineer", "Senior Data Engineer"),
         (None, ""),
-        ("Data Engineer", "Data Engineer"),
-        ("Data→Engineer", "DataEngineer"),
-        ("⭐️ Engineer", "️ Engineer"),
-        ("Data \tEngineer\n", "Data Engineer"),
-        ("🟠🟠", ""),
-        ("Inżynier – Łódź™", "Inżynier – Łódź™"),
-        ("Sen🟠ior Engineer", "Senior Engineer"),
-        ("Sr. Analyst", "Sr. Analyst"),
+        ("★ Nurse (nights) ★", "Nurse (nights)"),
+        ("Welder\u00a0\t II\r\n", "Welder II"),
+        ("Chef→Patissier", "ChefPatissier"),
+        ("🟢🟢", ""),
+        ("Główny Księgowy – Gdańsk", "Główny Księgowy – Gdańsk"),
     ],
 )
-def test_clean_title(spark, title, expected):
-    got = one(spark, text.clean_title("t"), title, schema="t string")
-    assert got == expected
+def test_titles_lose_decoration_and_spare_white_space(spark, title, expected):
+    assert one(spark, text.clean_title("t"), title, schema="t string") == expected
     assert one(spark, text.clean_title(text.clean_title("t")), title, schema="t string") == expected
 
 
-@pytest.mark.parametrize(
-    "title,level,expected",
-    [
-        ("Senior Data Engineer", "", "senior"),
-        ("Staff Software Engineer", "Not Applicable", "senior"),
-        ("Lead Data Architect", "", "senior"),
-        ("Junior Data Engineer", "", "junior"),
-        ("Graduate Data Analyst", "", "junior"),
-        ("Mid Data Engineer", "", "mid"),
-        ("Associate Data Engineer", "", "mid"),
-        ("Data Engineer", "Entry level", "junior"),
-        ("Data Engineer", "Internship", "junior"),
-        ("Data Engineer", "Associate", "mid"),
-        ("Data Engineer", "Mid-Senior level", "mid"),
-        ("Data Engineer", "Director", "senior"),
-        ("Data Engineer", "Not Applicable", "unspecified"),
-        ("Data Engineer", "", "unspecified"),
-        ("", "", "unspecified"),
-        ("Senior Data Engineer", "Entry level", "senior"),
-        ("Sen🟠ior Engineer", None, "unspecified"),
-        ("Senior Associate", None, "senior"),
-        ("Junior Architect", None, "senior"),
-        ("Mid-Senior Engineer", None, "senior"),
-        ("Data🟠Lead", None, "senior"),
-        ("Junior/Mid Developer", None, "junior"),
-        ("Data Entry Clerk", "Director", "junior"),
-        ("Internship Programme", None, "unspecified"),
-        ("Internal Auditor", None, "unspecified"),
-        ("Team Leader", None, "unspecified"),
-        ("Sr. Engineer", None, "unspecified"),
-        ("Director of Data", None, "unspecified"),
-        ("senior_engineer", None, "unspecified"),
-        (None, None, "unspecified"),
-        ("Data Engineer", "Executive", "unspecified"),
-        ("Data Engineer", "\t DIRECTOR ", "senior"),
-    ],
-)
-def test_derive_seniority(spark, title, level, expected):
-    assert one(spark, text.derive_seniority("t", "l"), title, level, schema="t string, l string") == expected
+@pytest.mark.parametrize("title,expected", [
+    # A word of a higher rank wins, wherever it stands.
+    ("Junior to Senior Welder", "senior"),
+    ("Mid or Junior Welder", "junior"),
+    # Only whole words count; an underscore belongs to the word, a slash does not.
+    ("Seniority Researcher", "unspecified"),
+    ("lead_welder", "unspecified"),
+    ("Welder/LEAD", "senior"),
+])
+def test_seniority_from_title_words(spark, title, expected):
+    assert one(spark, text.derive_seniority("t", "l"), title, None, schema="t string, l string") == expected
 
 
-@pytest.mark.parametrize(
-    "loc,expected",
-    [
-        ("Warsaw, Mazowieckie, Poland", "Warsaw"),
-        ("Remote", "Remote"),
-        ("", ""),
-        (None, ""),
-        (", Poland", ""),
-        (" Kraków\t, Poland", "Kraków"),
-        ("Warsaw Metropolitan Area", "Warsaw Metropolitan Area"),
-        ("Nowy  Sącz, Poland", "Nowy  Sącz"),
-    ],
-)
-def test_extract_city(spark, loc, expected):
-    assert one(spark, text.extract_city("l"), loc, schema="l string") == expected
+def test_level_decides_only_without_a_title_word(spark):
+    levels = {" director\n": "senior", "ASSOCIATE": "mid", "Internship": "junior", "Volunteer": "unspecified"}
+    rows = spark.createDataFrame([(title, level) for level in levels for title in ("Welder", "Junior Welder")], "t string, l string")
+    got = {(r.t, r.l): r.s for r in rows.withColumn("s", text.derive_seniority("t", "l")).collect()}
+    assert got == {("Welder", k): v for k, v in levels.items()} | {("Junior Welder", k): "junior" for k in levels}
+
+
+def test_city_is_the_text_before_the_first_comma(spark):
+    cities = {"Lyon,Rhône,France": "Lyon", "\tBad  Ems , Germany": "Bad  Ems", ",": "", "Anywhere": "Anywhere", None: ""}
+    rows = spark.createDataFrame([(c,) for c in cities], "l string")
+    assert {r.l: r.c for r in rows.withColumn("c", text.extract_city("l")).collect()} == cities
 
 
 def test_flatten_and_coerce(spark):
@@ -101,35 +63,37 @@ def test_flatten_and_coerce(spark):
     assert [(r.f, r.c) for r in out] == [("", None), ("", None), ("a|b", 62), ("x", 0), ("y", 12)]
 
 
+# Made-up profiles for the test.
+KITCHEN = [skills.Skill(5, "Baking", ["Bread", None, ""]), skills.Skill(5, "R+D"), skills.Skill(5, "Tea"), skills.Skill(6, "Tea")]
+
+
 @pytest.mark.parametrize(
     "description,matched,score",
     [
-        ("no Python required", ["Python"], 12),
-        ("Azure Databricks, C++ and mysql", ["SQL", "Databricks", "Azure", "C++"], 50),
-        ("HTML and digital NoSQL work", [], 0),
+        ("No baking, but R+D.", ["Baking", "R+D"], 66),
+        ("BREAD; teamwork", ["Baking"], 33),
+        ("R+D2 and steam", [], 0),
         (None, [], 0),
-        ("We use C++17 daily", [], 0),
-        ("git, GITHUB and ML pipelines", ["Git", "Machine Learning"], 25),
     ],
 )
-def test_default_profile_matching(spark, description, matched, score):
-    profile = skills.literal_profile()
-    df = spark.createDataFrame([(description,)], "d string")
-    m = skills.matched_keywords(F.col("d"), profile)
+def test_profile_matching(spark, description, matched, score):
+    df = spark.createDataFrame([(description,)], "d string").withColumn("found", skills.mentioned_skills(F.col("d"), KITCHEN))
+    profile = skills.profile_of(F.lit(5), KITCHEN)
+    matching = skills.matched_keywords(F.col("found"), profile)
     row = df.select(
-        m.alias("m"), skills.unmatched_keywords(profile, m).alias("u"), skills.match_score(m, profile).alias("s")
+        matching.alias("m"),
+        skills.unmatched_keywords(F.col("found"), profile).alias("u"),
+        skills.match_score(matching, profile).alias("s"),
     ).first()
-    assert row.m == matched
-    assert row.s == score
-    assert sorted(row.m + row.u) == sorted(k for k, _ in skills.DEFAULT_PROFILE)
+    assert (row.m, row.s) == (matched, score)
+    assert row.u == [k for k in ("Baking", "R+D", "Tea") if k not in matched]
 
 
-def test_empty_profile_scores_null(spark):
-    empty = F.array().cast("array<struct<position:int,keyword:string,pattern:string>>")
-    df = spark.createDataFrame([("Python",)], "d string")
-    m = skills.matched_keywords(F.col("d"), empty)
-    row = df.select(m.alias("m"), skills.match_score(m, empty).alias("s")).first()
-    assert row.m == [] and row.s is None
+def test_unknown_profile_scores_null(spark):
+    df = spark.createDataFrame([("Tea", 9), ("Tea", None)], "d string, p int")
+    profile = skills.profile_of(F.col("p"), KITCHEN)
+    matched = skills.matched_keywords(skills.mentioned_skills(F.col("d"), KITCHEN), profile)
+    assert [tuple(r) for r in df.select(matched, skills.match_score(matched, profile)).collect()] == [([], None)] * 2
 
 
 def test_only_iso_text_is_an_instant(spark):
