@@ -49,3 +49,15 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         now = _small_star(_large_star(now)).checkpoint()
     roots = now.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def components_by_key(members: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``members`` (node, key), where nodes that share a key are linked.
+
+    Each node is linked to the smallest one of its key, never to all of them. A null key links nothing.
+    """
+    members = members.select("node", "key").distinct().checkpoint()
+    smallest = members.groupBy("key").agg(F.min("node").alias("low"))
+    found = connected_components(members.join(smallest, "key"), "node", "low")
+    nodes = members.select("node").distinct()
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -7,10 +7,6 @@ exact Jaccard similarity of the shingle sets, so the reported similarity is
 exact. Identical texts are collapsed to one representative first, so a text
 repeated k times costs one signature instead of k and its k*(k-1)/2 pairs
 (all of which must be reported) are expanded only at the end.
-
-Clusters are connected components found by min-label propagation over a
-bipartite graph of ids and link keys, one aggregate-and-join round per step,
-with lineage cut by a reliable checkpoint each round.
 """
 
 from __future__ import annotations
@@ -118,24 +114,3 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
         .select(F.col("ma.id").alias("id_a"), F.col("mb.id").alias("id_b"), F.lit(1.0).alias("similarity"))
     )
     return near.unionByName(same)
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node id of its component.
-
-    ``edges`` holds (node, key): nodes sharing a key are linked. ``nodes`` holds
-    (node). Each round: a key takes the smallest label of its nodes, a node
-    the smallest label of its keys. Stops when no label changes.
-    """
-    edges = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("kl"))
-        new = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("kl", "label")).alias("label"), (F.col("kl") < F.col("label")).alias("moved")
-        ).checkpoint()
-        labels = new.select("node", "label")
-        if new.where(F.col("moved")).isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.similarity import connected_components, near_duplicate_pairs
+from ..operators.components import components_by_key
+from ..operators.similarity import near_duplicate_pairs
 from ..session import work_root
 from ..sources import tables
 from .postings import survivor_rows
@@ -43,9 +44,9 @@ def repost_clusters(spark: SparkSession, folder: str) -> DataFrame:
     by_text = items.where(F.col("jobDescription").isNotNull() & (F.col("jobDescription") != "")).select(
         F.col("jobId").alias("node"), F.concat(F.lit("d:"), F.sha2("jobDescription", 256)).alias("key")
     )
-    nodes = items.select(F.col("jobId").alias("node"))
-    labels = connected_components(by_url.unionByName(by_text), nodes)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("jobId"), F.col("label").alias("cluster_id"), "cluster_size"
+    unlinked = items.select(F.col("jobId").alias("node"), F.lit(None).cast("string").alias("key"))
+    clusters = components_by_key(by_url.unionByName(by_text).unionByName(unlinked))
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "component").select(
+        F.col("node").alias("jobId"), F.col("component").alias("cluster_id"), "cluster_size"
     )

@@ -12,11 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables larger than this are joined by shuffle, never broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "jobsift", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -43,21 +39,22 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: ``spark.checkpoint.dir`` of the session."""
+    """The shared folder for job outputs: ``spark.checkpoint.dir`` of the session.
+
+    A local session without one gets a new folder; a cluster without one is an
+    error, since each machine would write to its own disk.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="jobsift-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
-    return root.removeprefix("file:")
+    return root
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job (not created here)."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from jobsift.operators.similarity import connected_components, near_duplicate_pairs
+from jobsift.operators.components import components_by_key
+from jobsift.operators.similarity import near_duplicate_pairs
 from jobsift.plans import postings as P
 from jobsift.plans import similarity as S
 
@@ -51,10 +52,10 @@ def test_near_duplicates_edge_rows(spark):
 
 def test_components_against_union_find(spark):
     edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3"), ("e", "k4"), ("f", "k4"), ("c", "k5"), ("g", "k5")]
-    nodes = ["a", "b", "c", "d", "e", "f", "g", "h"]
-    got = {r.node: r.label for r in connected_components(
-        spark.createDataFrame(edges, "node string, key string"), spark.createDataFrame([(n,) for n in nodes], "node string")
-    ).collect()}
+    edges += [("h", None)] + [(f"z{i:03d}", f"chain{i + j}") for i in range(150) for j in (0, 1)]
+    found = components_by_key(spark.createDataFrame(edges, "node string, key string")).collect()
+    got = {r.node: r.component for r in found if r.node < "z"}
+    assert [r.component for r in found if r.node >= "z"] == ["z000"] * 150
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "d": "d", "e": "e", "f": "e", "h": "h"}
 
 
