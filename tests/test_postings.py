@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from jobsift.plans import lifecycle as C
 from jobsift.plans import postings as P
 
 from .conftest import assert_same
@@ -18,6 +19,8 @@ CASES = [
     (P.publication_lag, P.PUBLICATION_LAG_SQL),
     (P.promoted_posting_share, P.PROMOTED_POSTING_SHARE_SQL),
     (P.search_overlap, P.SEARCH_OVERLAP_SQL),
+    (C.posting_company_changes, C.POSTING_COMPANY_CHANGES_SQL),
+    (C.posting_survival, C.POSTING_SURVIVAL_SQL),
 ]
 
 
