@@ -8,6 +8,7 @@ one envelope that never overwrites an existing snapshot.
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import skills, times
 from ..functions.times import instant_literal, render_utc
-from ..session import run_dir
+from ..session import run_dir, work_root
 from ..sources import storage, tables
 from ..sources.landing import ITEM_FIELDS
 from .columns import DEFAULT_AS_OF, search_postings, snapshot_name_col, within_window
@@ -25,29 +26,41 @@ from .postings import survivor_rows
 SOURCE = "jobsift:stored-search"
 
 
-def _spec(spark: SparkSession, folder: str, search_id: int | None):
+class Search(NamedTuple):
+    """What to look for, how far back, and the skill profile to score with."""
+
+    keyword: str
+    location: str
+    window: str = times.DEFAULT_WINDOW
+    max_items: int = 150
+    profile_id: int = 1
+
+
+def saved_search(spark: SparkSession, folder: str, search_id: int | None = None) -> tuple[int, Search]:
+    """A saved search and its id (default: the first one)."""
     specs = tables.read_table(spark, folder, "search_specs")
-    if search_id is None:
-        search_id = specs.agg(F.min("search_id")).first()[0]
-    row = specs.where(F.col("search_id") == search_id).first()
+    if search_id is not None:
+        specs = specs.where(F.col("search_id") == search_id)
+    row = specs.orderBy("search_id").first()
     if row is None:
         raise LookupError(f"search {search_id} is not a saved search")
-    return row
+    return row["search_id"], Search(
+        row["keyword"], row["location"], row["published_window"], int(row["max_items"]), int(row["profile_id"])
+    )
 
 
-def search_items(spark: SparkSession, folder: str, search_id: int | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The items a run of one saved search would return at ``as_of``, scored with its profile."""
-    spec = _spec(spark, folder, search_id)
+def search_items(spark: SparkSession, folder: str, search: Search, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The items a run of the search would return at ``as_of``, scored with its profile."""
     pool = survivor_rows(spark, folder, *ITEM_FIELDS[1:])
-    hits = search_postings(pool, spec["keyword"], spec["location"])
+    hits = search_postings(pool, search.keyword, search.location)
     published = times.parse_published("publishedAt")
-    recent = hits.where(within_window(published, spec["published_window"], as_of))
-    top = recent.orderBy(published.desc(), F.col("jobId").asc()).limit(int(spec["max_items"]))
+    recent = hits.where(within_window(published, search.window, as_of))
+    top = recent.orderBy(published.desc(), F.col("jobId").asc()).limit(search.max_items)
     ranked = top.withColumn(
         "item_pos", (F.row_number().over(Window.orderBy(published.desc(), F.col("jobId").asc())) - 1).cast("int")
     )
-    known = tables.skills(spark, folder, int(spec["profile_id"]))
-    profile = skills.profile_of(F.lit(int(spec["profile_id"])), known)
+    known = tables.skills(spark, folder, search.profile_id)
+    profile = skills.profile_of(F.lit(search.profile_id), known)
     found = ranked.withColumn("mentioned", skills.mentioned_skills(F.col("jobDescription"), known))
     mentioned = F.col("mentioned")
     out = found.withColumns(
@@ -57,7 +70,7 @@ def search_items(spark: SparkSession, folder: str, search_id: int | None = None,
             "keywordMatchScorePercentage": skills.match_score(mentioned, profile).cast("double"),
         }
     )
-    return out.select(F.lit(spec["search_id"]).cast("bigint").alias("search_id"), "item_pos", *ITEM_FIELDS)
+    return out.select("item_pos", *ITEM_FIELDS)
 
 
 def search_snapshot_ingest(
@@ -68,23 +81,30 @@ def search_snapshot_ingest(
     landing_dir: str | None = None,
 ) -> DataFrame:
     """Land a new snapshot of one saved search and return its items (default: the first search)."""
-    spec = _spec(spark, folder, search_id)
-    found = search_items(spark, folder, spec["search_id"], as_of)
-    target = landing_dir or run_dir(spark, "landing")
-    run_id = f"search-{spec['search_id']}-{as_of}"
+    search_id, search = saved_search(spark, folder, search_id)
+    found = land_search(spark, folder, search, as_of, landing_dir or run_dir(spark, "landing"))
+    return found.select(F.lit(search_id).cast("bigint").alias("search_id"), "*")
+
+
+def land_search(spark: SparkSession, folder: str, search: Search, as_of: str, target: str) -> DataFrame:
+    """Run any search at ``as_of``, land its snapshot in ``target`` and return its items."""
+    work_root(spark)
+    # At most the search's item limit; kept, as it is landed and returned.
+    found = search_items(spark, folder, search, as_of).checkpoint()
+    run_id = f"search-{search.keyword}-{search.location}-{as_of}"
     item = F.struct("item_pos", *ITEM_FIELDS)
     # A global aggregate yields exactly one envelope, also when nothing matched.
     env = found.agg(F.array_sort(F.collect_list(item)).alias("_items"))
     env = env.select(
-        F.lit(0).cast("bigint").alias("snapshot_id"),
+        F.xxhash64(F.lit(run_id)).alias("snapshot_id"),
         render_utc(instant_literal(as_of)).alias("ingested_at_utc"),
         F.lit(SOURCE).alias("source"),
         F.lit(run_id).alias("run_id"),
         F.lit(run_id).alias("dataset_id"),
         F.struct(
-            F.lit(spec["keyword"]).alias("keyword"),
-            F.lit(spec["location"]).alias("location"),
-            F.lit(spec["published_window"]).alias("publishedAt_window"),
+            F.lit(search.keyword).alias("keyword"),
+            F.lit(search.location).alias("location"),
+            F.lit(search.window).alias("publishedAt_window"),
         ).alias("query"),
         F.transform("_items", lambda x: F.struct(*[x[c].alias(c) for c in ITEM_FIELDS])).alias("items"),
     ).withColumn("item_count", F.size("items").cast("bigint"))

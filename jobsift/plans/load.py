@@ -95,11 +95,17 @@ def load_batch(stamped: DataFrame, current: DataFrame, warehouse_root: str) -> L
     return LoadResult(table, path, upserted, set_aside, upserted - updated, total)
 
 
-def run_load_stage(spark: SparkSession, folder: str, load_time: str = upsert.DEFAULT_LOAD_TIME) -> LoadResult:
-    """Transform the newest snapshot, then load it into a fresh copy of the stored warehouse."""
+def run_load_stage(
+    spark: SparkSession, folder: str, load_time: str = upsert.DEFAULT_LOAD_TIME, warehouse_dir: str | None = None
+) -> LoadResult:
+    """Transform the newest snapshot, then load it into the warehouse kept in ``warehouse_dir``.
+
+    A new warehouse (by default each call makes one) starts from the stored table.
+    """
     sid = newest_snapshot_id(spark, folder)
     result = run_transform(spark, folder, sid, run_dir(spark, "processed"))
-    return load_processed(spark, result.parquet_path, run_dir(spark, "warehouse"), base_warehouse(spark, folder), load_time)
+    root = warehouse_dir or run_dir(spark, "warehouse")
+    return load_processed(spark, result.parquet_path, root, base_warehouse(spark, folder), load_time)
 
 
 def load_stage(spark: SparkSession, folder: str, load_time: str = upsert.DEFAULT_LOAD_TIME) -> DataFrame:

@@ -8,10 +8,12 @@ across files; there is no driver-side parsing and no schema inference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import storage
+
 ITEM_SCHEMA = T.StructType(
     [
         T.StructField("jobId", T.StringType()),
@@ -55,6 +57,17 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 
 
+def read_folder(spark: SparkSession, landing_dir: str, only: str | None = None) -> DataFrame:
+    """(file_path, landed_at, body) of every file below the folder, or of the one at ``only``; paths are relative to it."""
+    root = storage.full_path(spark, landing_dir)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/{only}" if only else root)
+    return files.select(
+        F.substring("path", len(root) + 2, 1 << 30).alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def with_status(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``env`` (the envelope, null unless the body is exactly one JSON object)
     and ``status``: ok, empty (no items) or corrupt (no envelope or no items array)."""
@@ -69,6 +82,16 @@ def with_status(files: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("status", status)
 
 
+def corrupt_files(checked: DataFrame) -> DataFrame:
+    """(file_path, landed_at, reason) of the corrupt files among those :func:`with_status` has parsed."""
+    reason = (
+        F.when(F.trim(F.coalesce("body", F.lit(""))) == "", "empty body")
+        .when(F.col("env").isNull(), "not one complete JSON object")
+        .otherwise("no items array")
+    )
+    return checked.where(F.col("status") == "corrupt").select("file_path", "landed_at", reason.alias("reason"))
+
+
 def validate(files: DataFrame) -> DataFrame:
     """One status row per landed file with claimed and actual item counts."""
     df = with_status(files)

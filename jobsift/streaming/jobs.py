@@ -263,14 +263,7 @@ def streaming_landing_load(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         checked = landing.with_status(batch).checkpoint()
-        bad = checked.where(F.col("status") == "corrupt").select(
-            "file_path",
-            "landed_at",
-            F.when(F.trim(F.coalesce("body", F.lit(""))) == "", "empty body")
-            .when(F.col("env").isNull(), "not one complete JSON object")
-            .otherwise("no items array").alias("reason"),
-        )
-        add_share(bad, quarantine_root, batch_id)
+        add_share(landing.corrupt_files(checked), quarantine_root, batch_id)
         items = landing.items_of(checked, "landed_at").drop("jobDescription")
         keyless = items.where(F.col("jobId").isNull()).groupBy("file_path").agg(F.count("*").alias("keyless_items"))
         add_share(keyless, keyless_root, batch_id)
