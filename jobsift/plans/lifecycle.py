@@ -1,12 +1,13 @@
-"""How postings live: who offers them over time, and how long they stay open."""
+"""How postings live: when a job is new, who offers it over time, and how long it stays open."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import text, times
+from ..functions import skills, text, times
 from ..sources import tables
+from .columns import enrich, items_with_mentions
 from .postings import (
     OBSERVATIONS_SQL,
     POSTING_FIRST_LAST_SEEN_SQL,
@@ -15,9 +16,43 @@ from .postings import (
     posting_first_last_seen,
     survivor_rows,
 )
+from .similarity import repost_clusters
 from . import sql_rules as R
 
 
+def new_job_digest(spark: SparkSession, folder: str, profile_id: int = 1) -> DataFrame:
+    """The genuinely new jobs of each day, best fit to the skill profile first.
+
+    Postings that :func:`repost_clusters` puts together are one job, shown once
+    through its posting seen first, as it looked then.
+    """
+    items = tables.raw_items(spark, folder, "jobId").join(tables.run_times(spark, folder), "snapshot_id")
+    first = items.groupBy("jobId").agg(F.min(F.struct("ingested_at", "snapshot_id", "item_pos")).alias("seen"))
+    posting = F.struct(F.col("seen.ingested_at").alias("first_seen"), "jobId", "seen.snapshot_id", "seen.item_pos")
+    jobs = first.join(repost_clusters(spark, folder), "jobId").groupBy("cluster_id").agg(F.min(posting).alias("job"))
+    jobs = jobs.select(times.utc_date("job.first_seen").alias("day"), "job.jobId", "job.snapshot_id", "job.item_pos")
+
+    known = tables.skills(spark, folder, profile_id)
+    fields = ["jobTitle", "companyName", "location", "experienceLevel", "jobUrl"]
+    shown = jobs.join(items_with_mentions(spark, folder, known, *fields), ["snapshot_id", "item_pos"])
+    shown = enrich(shown).withColumn("score", skills.match_score(F.col("mentioned"), skills.profile_of(F.lit(profile_id), known)))
+
+    # Jobs are ordered within one score only; whole scores are then counted past.
+    better = F.sum("jobs").over(
+        Window.partitionBy("day").orderBy(F.col("score").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counts = shown.groupBy("day", "score").agg(F.count("*").alias("jobs"))
+    counts = counts.select("day", F.col("score").alias("of"), F.coalesce(better, F.lit(0)).alias("better"))
+    same_score = F.row_number().over(Window.partitionBy("day", "score").orderBy("jobId"))
+    placed = shown.withColumn("same_score", same_score).alias("s")
+    placed = placed.join(counts.alias("c"), (F.col("s.day") == F.col("c.day")) & F.col("score").eqNullSafe(F.col("of")))
+    return placed.select(
+        "s.day",
+        (F.col("better") + F.col("same_score")).cast("int").alias("place"),
+        *["jobId", "jobTitleClean", "companyName", "city", "seniority", "score", "jobUrl"],
+    )
+
+
 def company_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """(jobId, company, seen): each time a run or a later check named a posting's company.
 

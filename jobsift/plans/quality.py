@@ -35,8 +35,9 @@ def null_key_quarantine(spark: SparkSession, folder: str, out_dir: str | None =
     path = out_dir or run_dir(spark, "quarantine")
     out.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    for r in written.groupBy("snapshot_id").count().collect():
-        log.info("run %s: %d keyless items set aside", r["snapshot_id"], r["count"])
+    per_run = run_dir(spark, "quarantine-counts")
+    written.groupBy("snapshot_id").agg(F.count("*").alias("keyless_items")).write.parquet(per_run)
+    log.info("keyless items set aside, per run: %s", per_run)
     return written
 
 
