@@ -9,8 +9,10 @@ anything, so only the first few of a document's arrivals are ever drawn.
 
 Equal texts are folded into one before anything is compared. Texts that agree in
 a whole band of slots are candidates; candidates are gathered into groups, and
-inside a group the exact similarity decides. Groups of more than ``BLOCK`` texts
-are compared block by block, in separate tasks.
+inside a group the exact similarity decides. Most are gathered around one centre
+for each band. Those that it leaves apart are compared with each other, so a
+passage that many unlike texts share hides no pair. Groups of more than ``BLOCK``
+texts are compared block by block, in separate tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -33,7 +35,7 @@ SIMILARITY = 0.8
 SLOTS, BAND_SLOTS = 100, 5
 # The estimate from 100 slots has a standard deviation of 0.04 at 0.8: five of them are left as a margin.
 ESTIMATE_MARGIN = 0.2
-# Texts that are less alike than this to the centre of their bucket aren't gathered around it.
+# Texts that are less alike than this to the centre of their bucket aren't gathered around it, but may be with each other.
 GATHER_AT = 0.5
 BLOCK = 1024
 
@@ -102,6 +104,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal slots for each pair of rows."""
+    if len(a) * len(b) <= BLOCK:
+        return (a[:, None] == b[None]).mean(axis=2, dtype=np.float32)
     equal = np.zeros((len(a), len(b)), np.uint8)
     for k in range(a.shape[1]):
         equal += a[:, k, None] == b[None, :, k]
@@ -113,6 +117,25 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.equal(*slots).mean(axis=1))
 
 
+def _alike(cell: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links that join all texts of a bucket which agree in a share of ``least`` of their slots, without those that add nothing.
+
+    A cell holds whole buckets, or one or two blocks of a large one.
+    """
+    links = []
+    for _, texts in cell.groupby("bucket"):
+        slots = np.frombuffer(b"".join(texts["slots"]), np.uint32).reshape(-1, SLOTS)
+        nodes, root = texts["node"].to_numpy(), np.arange(len(texts))
+        left = np.flatnonzero(texts["block"] == texts["first"])
+        right = np.flatnonzero(texts["block"] == texts["second"])
+        for a, near in zip(left, _agreement(slots[left], slots[right]) >= least):
+            for tree in np.unique(root[right[near]]):
+                if tree != root[a]:
+                    links.append((nodes[a], nodes[tree]))
+                    root[root == tree] = root[a]
+    return pd.DataFrame(links, columns=["node", "other"])
+
+
 def _links(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links that join all texts of a cell which are similar enough, without those that add nothing.
 
@@ -163,7 +186,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key"))
     texts = signed.where("node is not null").groupBy("node").agg(first.alias("sample"), F.first("slots").alias("slots"))
     texts = stored(texts.withColumn("short", F.xxhash64("node")), "texts")
-    links = _links_within(_gathered(texts), texts, docs, threshold)
+    links = _links_within(_gathered(texts, threshold), texts, docs, threshold)
 
     named = texts.select("node", "sample").join(connected_components(links, "a", "b"), "node", "left")
     named = named.withColumn("class", F.coalesce("component", "node"))
@@ -191,9 +214,12 @@ def _signed(docs: DataFrame) -> DataFrame:
     return stored(keyed.mapInArrow(_sign, "doc_id long, text_key long, node binary, slots binary"), "signatures")
 
 
-def _gathered(texts: DataFrame) -> DataFrame:
-    """Groups (node, component) of texts that share a band with a centre and are somewhat like it.
+def _gathered(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """Groups (node, component) in which all texts meet that share a band and may be similar enough.
 
+    Every text of a bucket is compared with one centre. If a text agrees with the
+    centre in all but a few slots, whatever is similar to it is gathered there too.
+    The others are compared with each other where the centre has left any apart.
     ``short`` stands for a text where many rows move; two texts with the same one
     only add a candidate.
     """
@@ -201,39 +227,62 @@ def _gathered(texts: DataFrame) -> DataFrame:
     bands = [F.xxhash64(F.lit(k), F.substring("slots", k * width + 1, width)) for k in range(SLOTS // BAND_SLOTS)]
     members = texts.select("short", F.explode(F.array(*bands)).alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("short").alias("centre"), F.count("*").alias("texts")).where("texts > 1")
-    pairs = members.join(centres, "bucket").where("short <> centre").select("short", "centre").distinct()
+    around = members.join(centres, "bucket").where("short <> centre").select("bucket", "short", "centre", "texts")
     others = texts.select(F.col("short").alias("centre"), F.col("node").alias("other"), F.col("slots").alias("other_slots"))
     estimate = F.pandas_udf(_estimate, "double")
-    near = (
-        pairs.join(texts.select("short", "node", "slots"), "short")
+    compared = (
+        around.select("short", "centre").distinct()
+        .join(texts.select("short", "node", "slots"), "short")
         .join(others, "centre")
-        .where(estimate("slots", "other_slots") >= GATHER_AT)
+        .select("short", "centre", "node", "other", estimate("slots", "other_slots").alias("agreement"))
+    )
+    compared = stored(compared, "compared")
+    least = threshold - ESTIMATE_MARGIN
+    gather_at = min(GATHER_AT, least)
+
+    # Shares of unequal slots obey the triangle inequality: what is similar to a text this near to the centre is gathered.
+    near_centre = gather_at + 1 - least
+    apart = around.where("texts > 2").join(compared.where(F.col("agreement") < near_centre), ["short", "centre"])
+    crowded = apart.groupBy("bucket").agg(F.count("*").alias("left"), F.min("agreement").alias("lowest"))
+    crowded = crowded.where((F.col("left") > 1) & (F.col("lowest") < gather_at)).select("bucket")
+    rest = stored(apart.join(crowded, "bucket").select("bucket", "node"), "apart")
+    met = _dealt(_placed(rest, "bucket").join(texts.select("node", "slots"), "node"), "bucket", "node", "slots")
+    alike = met.applyInPandas(lambda cell: _alike(cell, least), "node binary, other binary")
+
+    near = compared.where(F.col("agreement") >= gather_at).select("node", "other")
+    return stored(connected_components(near.union(alike), "node", "other"), "candidates")
+
+
+def _placed(members: DataFrame, group: str) -> DataFrame:
+    """``members`` (``group``, node) with a cell and a block: small groups share a cell with others, a large one is dealt into blocks."""
+    cells = members.count() // BLOCK + 1
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    hashed = F.xxhash64(group)
+    return (
+        members.join(sizes, group)
+        .withColumn("cell", F.when(F.col("blocks") == 1, F.pmod(hashed, F.lit(cells))).otherwise(hashed))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     )
-    return stored(connected_components(near, "node", "other"), "candidates")
 
 
-def _links_within(groups: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between texts of a group.
+def _dealt(placed: DataFrame, *columns: str) -> GroupedData:
+    """Each text in all cells (cell, first, second) in which its block meets a block of the group."""
+    dealt = (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+        .select("cell", "first", "second", "block", *columns)
+    )
+    dealt = dealt.repartition(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell", "first", "second")
+    return dealt.groupBy("cell", "first", "second")
 
-    Small groups share a cell with others. A large one is dealt into blocks, and each
-    text goes to the cells in which its block meets every block of the group.
-    """
-    cells = groups.count() // BLOCK + 1
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    hashed = F.xxhash64("component")
+
+def _links_within(groups: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between texts of a group."""
     placed = (
-        groups.join(sizes, "component")
-        .withColumn("cell", F.when(F.col("blocks") == 1, F.pmod(hashed, F.lit(cells))).otherwise(hashed))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        _placed(groups, "component")
         .join(texts, "node")
         .select("cell", "block", "blocks", "node", "slots", F.col("sample.doc_id").alias("id"), F.col("sample.text_key").alias("key"))
     )
     found = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    dealt = (
-        placed.join(docs.select("doc_id", "text"), found)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .select("cell", "first", "second", "block", "node", "slots", "text")
-    )
-    dealt = dealt.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell", "first", "second")
-    return dealt.groupBy("cell", "first", "second").applyInPandas(lambda cell: _links(cell, threshold), "a binary, b binary")
+    dealt = _dealt(placed.join(docs.select("doc_id", "text"), found), "node", "slots", "text")
+    return dealt.applyInPandas(lambda cell: _links(cell, threshold), "a binary, b binary")
