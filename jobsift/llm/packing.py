@@ -2,8 +2,9 @@
 
 Documents are encoded and cut into full sequences and one rest. Only the
 histogram of piece lengths, at most one row per length, goes to the driver. There
-pieces are placed longest first, always into the pattern with the most room; a
-pattern counts all sequences that are filled alike. Pieces then find their place
+pieces are placed longest first, always into the pattern with the most room, and
+where none has enough, new sequences take as many as they hold; a pattern counts
+all sequences that are filled alike. Pieces then find their place
 by their rank among those of the same length.
 """
 
@@ -78,12 +79,16 @@ def patterns(histogram: dict[int, int], size: int = SEQUENCE) -> list[tuple[int,
         left = histogram[length]
         while left:
             room = max((r for r, packs in open_packs.items() if packs and r >= length), default=0)
-            count, content = open_packs[room].pop() if room else (left, [])
-            room = room or size
-            if count > left:
-                open_packs[room].append((count - left, content))
-                count = left
-            each = max(1, min(room // length, left // count)) if content else 1
+            if room:
+                count, content = open_packs[room].pop()
+                if count > left:
+                    open_packs[room].append((count - left, content))
+                    count = left
+                each = min(room // length, left // count)
+            else:  # new sequences are filled with this length; what is left over makes a last, shorter one
+                room, content = size, []
+                each = min(size // length, left)
+                count = left // each
             open_packs[room - each * length].append((count, [*content, (length, each)]))
             left -= count * each
     return [pack for packs in open_packs.values() for pack in packs]
