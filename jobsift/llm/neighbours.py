@@ -25,6 +25,7 @@ LINKS = 32  # of a node in a layer
 BUILD_WIDTH, SEARCH_WIDTH = 64, 160
 _THINNER = 16
 _BATCH = 256
+_SCORED = 32  # queries whose candidates are scored at once
 _STEP = 4  # nodes of each walk that are looked around at once
 
 
@@ -126,6 +127,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _cosines(queries: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Cosine of each query with each of the vectors found for it, in double precision."""
+    a, b = queries.astype(np.float64), found.astype(np.float64)
+    return np.einsum("qd,qnd->qn", a, b) / (np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=2))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of the rows with a vector that is neither zero nor holds a null or non-finite number."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -189,12 +196,17 @@ def nearest(index: DataFrame, queries: DataFrame, answers: int) -> DataFrame:
                 graph = [np.frombuffer(x, np.int32).reshape(-1, LINKS) for x in layers.as_py()]
                 asking = block.values.field(0).to_numpy()
                 wanted = block.values.field(1).flatten().to_numpy().reshape(len(asking), -1)
-                found = search_graph(_unit(original), graph, _unit(wanted))[:, : answers + 1]
-                a, b = wanted.astype(np.float64), original[found].astype(np.float64)
-                score = np.einsum("qd,qnd->qn", a, b) / (np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=2))
-                good = (found >= 0)[:, :, None] & held[found] & (known[found] != asking[:, None, None])
-                which, node, _ = np.nonzero(good)
-                yield pa.RecordBatch.from_arrays([pa.array(asking[which]), pa.array(known[found][good]), pa.array(score[which, node])], schema=schema)
+                found = search_graph(_unit(original), graph, _unit(wanted))
+                for first in range(0, len(asking), _SCORED):
+                    own, near = asking[first : first + _SCORED], found[first : first + _SCORED]
+                    score = _cosines(wanted[first : first + _SCORED], original[near])
+                    good = (near >= 0)[:, :, None] & held[near] & (known[near] != own[:, None, None])
+                    which, node, copy = np.nonzero(good)
+                    vec_ids, scores = known[near[which, node], copy], score[which, node]
+                    order = np.lexsort((vec_ids, -scores, which))
+                    place = np.arange(len(order)) - np.searchsorted(which, which)  # ``which`` ascends, before and after
+                    best = order[place < answers]
+                    yield pa.RecordBatch.from_arrays([pa.array(own[which[best]]), pa.array(vec_ids[best]), pa.array(scores[best])], schema=schema)
 
     met = index.join(sent, ["shard", "size"]).select("size", "ids", "counts", "embeddings", "layers", "queries")
     found = met.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(search, "query_id long, vec_id long, score double")
