@@ -2,13 +2,16 @@
 
 The tokenizer splits a text into words before it merges bytes, and never merges
 across words. So texts are cut where such a split is certain, equal pieces are
-folded by Arrow, and only pieces not seen before go to the tokenizer. The ids are
-those of encoding each text as a whole.
+folded by Arrow, and only pieces not seen before go to the tokenizer. Marks of
+special tokens are pieces of their own. The ids are those of encoding each text as
+a whole.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +51,19 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes slices of texts; ``content`` is that of a tokenizer file of byte-level BPE kind. Marks of special tokens in a text are ordinary text."""
+    """Encodes slices of texts; ``content`` is that of a tokenizer file of byte-level BPE kind."""
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = json.loads(content)["model"]["vocab"]
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        described = json.loads(content)
+        vocabulary = described["model"]["vocab"]
+        marks = {token["content"].encode(): token["id"] for token in described.get("added_tokens") or []}
+        self.sizes = np.zeros(max([*vocabulary.values(), *marks.values()]) + 1, np.int64)
         for token, number in vocabulary.items():
             self.sizes[number] = len(token)  # such a vocabulary writes each byte as one character
+        for mark, number in marks.items():
+            self.sizes[number] = len(mark)
+        self.marks = re.compile(b"|".join(map(re.escape, sorted(marks, key=len, reverse=True)))) if marks else None
         self.seen: dict[bytes, bytes] = {}
 
     @classmethod
@@ -83,6 +90,15 @@ class Encoder:
                 self.seen[piece] = raw[4 * start : 4 * end]
                 start = end
 
+    def _marks_in(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where marks of special tokens start and end; none reaches from one text into the next."""
+        whole = data.tobytes()
+        if self.marks is None or not self.marks.search(whole):
+            return
+        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            for found in self.marks.finditer(whole[begin:end]):
+                yield begin + found.start(), begin + found.end()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a slice of texts one after another, and where each text's ids begin and the last end."""
         data, offsets = text_bytes(texts)
@@ -90,6 +106,9 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cuts = np.append(cut_points(data), True)
         cuts[offsets] = True
+        for start, end in self._marks_in(data, offsets):
+            cuts[start:end] = False
+            cuts[[start, end]] = True
         bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
