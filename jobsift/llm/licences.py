@@ -9,6 +9,9 @@ Only built-in column functions are used.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +34,12 @@ SPELLINGS = {
     "v": "version",
     "v2": "version 2",
     "v3": "version 3",
+    "https": "http",
 }
-# Notices by which documents name their licence. A caller may pass full licence texts as well.
+# Whole licences, each in a file named after it; what follows "_" tells versions of one licence apart.
+TEXTS = Path(__file__).parent / "licence_texts"
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# Notices by which documents name their licence.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -46,7 +53,12 @@ NOTICES = (
 # Digests of this many licences take about 100 MB; larger tables are joined by a shuffle.
 BROADCAST_LICENCES = 1_000_000
 
-_COPYRIGHT = r"(?m)^[ \t#*/;]*(copyright|\(c\)|©|all rights reserved).*$"
+# Terms that speak of copyright may have the word at the start of a line too, depending on where lines break.
+_TERMS = (
+    r"notices?|holders?|owners?|ownership|interests?|laws?|licen[sc]es?|statements?|permission|lines?|disclaimer|doctrines?|treaty|patent"
+    r"|resulting|also|those|are|if|and|on|or|the (software|library)"
+)
+_COPYRIGHT = rf"(?m)^[ \t#*/;]*(copyright(?![^\w\n]*({_TERMS})\b)|\(c\)(?! *(you|under|representations)\b)|©|all rights reserved).*$"
 
 
 def canonical(text: Column) -> Column:
@@ -74,6 +86,18 @@ def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     return parts.select("doc_id", "line", F.sha2(canonical("part"), 256).alias("digest")).join(known, "digest").select("doc_id", "licence", "line")
 
 
-def notices(spark: SparkSession) -> DataFrame:
-    """The notices known by default, as a table for ``find_licences``."""
-    return spark.createDataFrame(NOTICES, "licence string, text string")
+def known_licences(spark: SparkSession) -> DataFrame:
+    """The licence texts and notices known by default, as a table for ``find_licences``.
+
+    A text is known with usual forms of its title or none, and with and without the
+    advice that follows its terms and the numbers of its clauses.
+    """
+    rows = list(NOTICES)
+    for file in sorted(TEXTS.glob("*.txt")):
+        name = file.stem.split("_")[0]
+        title, _, body = file.read_text(encoding="utf-8").strip().partition("\n\n")
+        terms, end, _ = body.partition(_END_OF_TERMS)
+        for text in {body, terms, terms + end}:
+            for form in {text, re.sub(r"(?m)^\s*\d+\.\s", "", text)}:
+                rows += [(name, f"{first}\n\n{form}") for first in ("", title, f"The {title}", f"{title} ({name})", f"The {title} ({name})")]
+    return spark.createDataFrame(rows, "licence string, text string")

@@ -53,8 +53,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that are, or hold as a line, a known licence notice."""
-    return licences.find_licences(_documents(spark, folder), licences.notices(spark))
+    """Documents that are a known licence, or are or hold as a line a known notice of one."""
+    return licences.find_licences(_documents(spark, folder), licences.known_licences(spark))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
