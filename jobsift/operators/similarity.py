@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS
 
-# Bands x rows of the MinHash signature. With 8 bands of 5 rows a pair of
-# similarity s becomes a candidate with probability 1 - (1 - s^5)^8: 0.999 at
-# 0.9, 0.77 at 0.7, 0.02 at 0.3.
-BANDS = 8
+# Bands x rows of the MinHash signature. With 20 bands of 5 rows a pair of
+# similarity s becomes a candidate with probability 1 - (1 - s^5)^20: 0.9996 at
+# 0.8, 0.97 at 0.7, 0.05 at 0.3.
+BANDS = 20
 ROWS = 5
 
 
@@ -80,6 +80,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     """Pairs (id_a < id_b) of docs whose shingle-set Jaccard is at least ``threshold``.
 
     Returns id_a, id_b, similarity (exact). Identical texts always pair with 1.0.
+    Texts of fewer than five words have no shingle and are left out.
     """
     words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("w"), F.sha2(F.col(text_col), 256).alias("h"))
     # Shingle sets feed both the representatives and the member lists: computed once,

@@ -17,11 +17,10 @@ NEAR_DUPLICATE_THRESHOLD = 0.8
 def near_duplicate_descriptions(
     spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_THRESHOLD
 ) -> DataFrame:
-    """Pairs of distinct postings whose descriptions share most 5-word shingles.
+    """Pairs of distinct postings whose descriptions, of at least five words, share most 5-word shingles.
 
-    Every reported pair has exact shingle Jaccard >= ``threshold`` (0.8), pairs
-    at 0.9 or more are found with probability above 0.999, and identical
-    descriptions are always paired.
+    Every reported pair has exact shingle Jaccard >= ``threshold`` (0.8) and is
+    found with probability above 0.999; identical descriptions are always paired.
     """
     work_root(spark)
     posts = survivor_rows(spark, folder, "jobDescription").where(F.col("jobDescription").isNotNull())

@@ -50,6 +50,18 @@ def test_near_duplicates_edge_rows(spark):
     assert not any("4" in p or "5" in p for p in got)
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    # Made-up texts of 100 words; two changed words leave 86 of 106 shingles in common.
+    rows = []
+    for k in range(300):
+        words = [f"w{k}x{i}" for i in range(100)]
+        rows.append((f"{k:03d}a", " ".join(words)))
+        words[30] = words[60] = "changed"
+        rows.append((f"{k:03d}b", " ".join(words)))
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "id string, t string"), "id", "t").collect()
+    assert sorted((r.id_a, r.id_b) for r in found) == [(f"{k:03d}a", f"{k:03d}b") for k in range(300)]
+
+
 def test_components_against_union_find(spark):
     edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3"), ("e", "k4"), ("f", "k4"), ("c", "k5"), ("g", "k5")]
     edges += [("h", None)] + [(f"z{i:03d}", f"chain{i + j}") for i in range(150) for j in (0, 1)]
