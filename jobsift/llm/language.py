@@ -48,7 +48,7 @@ def learn_languages(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -
     Rows without a text or lang teach nothing.
     """
     known: dict[str, list[str]] = {}
-    for lang, text in sample_of_each(docs, docs, "lang", 3 * dictionary_bytes, DICTIONARY_TEXTS):
+    for lang, text in sorted(sample_of_each(docs, None, "lang", 3 * dictionary_bytes, DICTIONARY_TEXTS).collect()):
         known.setdefault(lang, []).append(text)
     # The shortest texts first: many writers tell more of a language than one long text.
     words = {lang: letters_of(pa.array(sorted(own, key=len), pa.large_string())) for lang, own in sorted(known.items())}

@@ -24,6 +24,7 @@ from .words import text_bytes, text_slices, word_hashes
 SAMPLE_BYTES, SAMPLE_TEXTS = 4 << 20, 1500
 TRIGRAMS, DIRECTIONS, VOTERS = 4096, 48, 15
 ACCEPT_FROM = 0.3
+UNKNOWN_SCORE = 0.5
 _ROWS = 256
 
 
@@ -58,18 +59,20 @@ def _style(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray
 
 @dataclass
 class QualityModel:
-    """Labelled vectors, and how to bring a text into their space."""
+    """Labelled vectors, and how to bring a text into their space; without labels there are none."""
 
-    weights: np.ndarray
-    directions: np.ndarray
-    vectors: np.ndarray
-    labels: np.ndarray
+    weights: np.ndarray | None = None
+    directions: np.ndarray | None = None
+    vectors: np.ndarray | None = None
+    labels: np.ndarray | None = None
 
     def project(self, counts: np.ndarray) -> np.ndarray:
         return _unit((counts * self.weights) @ self.directions)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text the share of the vote for label 1; 0 for a text of under three bytes."""
+        if self.vectors is None:
+            return np.full(len(texts), UNKNOWN_SCORE)
         vectors = self.project(features(texts))
         near = vectors @ self.vectors.T
         voters = min(VOTERS, near.shape[1])
@@ -82,11 +85,12 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
     """Fit on the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks, with about ``sample_bytes`` of text for each label.
 
-    Rows without a text or label teach nothing; without any row the model can't be fitted.
+    Rows without a text or label teach nothing, and copies of a text count once. Without any row
+    the model knows nothing and gives every text the score ``UNKNOWN_SCORE``, which keeps it.
     """
-    sample = sample_of_each(docs, labels, "quality", sample_bytes, SAMPLE_TEXTS)
+    sample = sorted(sample_of_each(docs, labels, "quality", sample_bytes, SAMPLE_TEXTS).collect())
     if not sample:
-        raise ValueError("no labelled text to learn quality from")
+        return QualityModel()
     counts = np.concatenate([features(part) for part in _parts(pa.array([r.text for r in sample]))])
     labels = np.array([r.quality for r in sample], np.float64)
     weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import bitplanes, language, licences, near_duplicates, neighbours, packing, quality, secret_scan, tiling
+from . import bitplanes, collocations, language, licences, near_duplicates, neighbours, packing, periodic_runs, quality, secret_scan, tiling, toxicity
 from .tokens import tokenizer_content
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -111,3 +111,35 @@ def packed(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def phrases_of_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that stand together in each language far more often than apart, best first."""
+    return collocations.mine_phrases(_documents(spark, folder))
+
+
+def runs_of(docs: DataFrame) -> DataFrame:
+    """Each document's runs: how many, the one that repeats most often, and digests of all and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("early"), (-r["period"]).alias("short"), r["length"].alias("length")))
+    best = F.array_max(ranked)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    start, length, period = -best["early"], best["length"], -best["short"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        (1000 * length).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        "collapsed_sha256",
+    ).withColumn("exponent_milli", F.expr("exponent_milli div period"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and 1 where it counts as toxic."""
+    docs = _documents(spark, folder)
+    lexicon = toxicity.learn_terms(docs.where(~held_out(F.col("doc_id"))), spark.read.parquet(f"{folder}/labels.parquet"))
+    toxic = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
+    return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", toxic.alias("predicted"))
