@@ -84,7 +84,7 @@ def all_searches_refresh(
         log.info("search %s: %d rows upserted", r["search_id"], r["count"])
     root = table_root or run_dir(spark, "warehouse")
     stamped = upsert.stamp(project(enrich(batch)), load_time)
-    result = load_batch(stamped, base_warehouse(spark, folder), root)
+    result = load_batch(stamped, root, base_warehouse(spark, folder))
     return result.table
 
 

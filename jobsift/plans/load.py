@@ -1,9 +1,8 @@
 """The load stage: processed layer to the keyed warehouse, then the summary.
 
 Read the processed Parquet (missing is an error, empty is a no-op), stamp the
-rows for the warehouse, set keyless rows aside, merge into the newest
-warehouse version and publish the result as a new version. The per-seniority
-summary is a temp view over whatever version a reader sees.
+rows for the warehouse, set keyless rows aside and add the others to the
+warehouse. The per-seniority summary is a temp view over what a reader sees.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.times import parse_instant
 from ..operators import upsert
 from ..session import run_dir
-from ..sources import processed, tables, versions, warehouse
+from ..sources import processed, tables, warehouse
 from . import sql_rules as R
 from .transform import TRANSFORM_STAGE_SQL, newest_snapshot_id, run_transform, snapshot_items, transform_rows
 
@@ -30,7 +29,7 @@ SUMMARY_VIEW = "v_daily_summary"
 @dataclass
 class LoadResult:
     table: DataFrame
-    version_path: str | None
+    load_path: str | None
     rows_upserted: int
     null_keys_set_aside: int
     inserted: int
@@ -64,35 +63,29 @@ def load_processed(
     base: DataFrame | None = None,
     load_time: str = upsert.DEFAULT_LOAD_TIME,
 ) -> LoadResult:
-    """Upsert the processed layer into the warehouse at ``warehouse_root`` and publish a version."""
+    """Upsert the processed layer into the warehouse at ``warehouse_root``, which first held ``base``."""
     batch_rows = processed.read_parquet(spark, processed_path)
-    current = warehouse.read_latest(spark, warehouse_root, base)
     if batch_rows.isEmpty():
         log.warning("processed layer at %s has no rows; nothing to load", processed_path)
-        total = current.count()
-        return LoadResult(current, versions.latest_path(spark, warehouse_root), 0, 0, 0, total)
-    return load_batch(upsert.stamp(batch_rows, load_time), current, warehouse_root)
+        table = warehouse.read_latest(spark, warehouse_root, base)
+        return LoadResult(table, None, 0, 0, 0, warehouse.row_count(spark, warehouse_root, base))
+    return load_batch(upsert.stamp(batch_rows, load_time), warehouse_root, base)
 
 
-def load_batch(stamped: DataFrame, current: DataFrame, warehouse_root: str) -> LoadResult:
-    """Merge already stamped rows into ``current`` and publish the result as the next version."""
+def load_batch(stamped: DataFrame, warehouse_root: str, base: DataFrame | None = None) -> LoadResult:
+    """Add already stamped rows to the warehouse at ``warehouse_root``; all counts come from the load's own rows."""
     spark = stamped.sparkSession
-    batch, _ = upsert.split_null_keys(stamped)
-    sizes = stamped.agg(
-        F.count_if(F.col("jobId").isNotNull()).alias("upserted"), F.count_if(F.col("jobId").isNull()).alias("keyless")
-    ).first()
-    upserted, set_aside = int(sizes["upserted"]), int(sizes["keyless"])
-    # Stored keys hit by the batch: the table is probed with the batch keys, so
-    # the small side is the one built (and broadcast when it fits).
-    updated = current.join(batch.select("jobId"), "jobId", "left_semi").count()
+    batch, keyless = upsert.split_null_keys(stamped)
+    set_aside = keyless.count()
     if set_aside:
         log.warning("%d batch rows without jobId set aside", set_aside)
-    path = warehouse.publish(upsert.merge(current, batch), warehouse_root)
-    table = warehouse.read_latest(spark, warehouse_root)
-    total = table.count()
-    log.info("upserted %d rows (%d new); warehouse now holds %d rows", upserted, upserted - updated, total)
+    path = warehouse.add_load(batch, warehouse_root, base)
+    sizes = warehouse.read_load(spark, path).agg(F.count("*").alias("upserted"), F.count_if("is_new").alias("inserted")).first()
+    table = warehouse.read_latest(spark, warehouse_root, base)
+    total = warehouse.row_count(spark, warehouse_root, base)
+    log.info("upserted %d rows (%d new); warehouse now holds %d rows", sizes.upserted, sizes.inserted, total)
     refresh_summary_view(table)
-    return LoadResult(table, path, upserted, set_aside, upserted - updated, total)
+    return LoadResult(table, path, sizes.upserted, set_aside, sizes.inserted, total)
 
 
 def run_load_stage(
@@ -114,10 +107,10 @@ def load_stage(spark: SparkSession, folder: str, load_time: str = upsert.DEFAULT
 
 
 def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The table as a reader finds it after the load's version is published."""
+    """The table as a reader finds it after the load is published."""
     result = run_load_stage(spark, folder)
-    root = os.path.dirname(result.version_path) if result.version_path else None
-    return warehouse.read_latest(spark, root) if root else result.table
+    root = os.path.dirname(result.load_path) if result.load_path else None
+    return warehouse.read_latest(spark, root, base_warehouse(spark, folder)) if root else result.table
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -283,8 +283,7 @@ def streaming_landing_load(
                 "city": text.extract_city("location"),
             }
         )
-        current = warehouse.read_latest(spark, wh_root, base)
-        warehouse.publish(upsert.merge(current, upsert.stamp(shaped, F.col("landed_at"))), wh_root)
+        warehouse.add_load(upsert.stamp(shaped, F.col("landed_at")), wh_root, base)
         add_share(last.select("jobId", "landing"), applied_root, batch_id)
 
     run_until_caught_up(table_stream(spark, folder, "snapshot_files", max_files_per_trigger), on_batch, checkpoint)
