@@ -101,3 +101,14 @@ def test_only_iso_text_is_an_instant(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     parsed = rows.where(times.parse_instant("t").isNotNull()).collect()
     assert [r.t for r in parsed] == texts[:3]
+
+
+def test_indexed_spellings_equal_whole_term_patterns(spark):
+    # Made-up skills: several words, marks at either end, other scripts, and spellings inside each other.
+    spellings = ["SQL", "T-SQL", "sql server", ".NET", "C", "C++", "C#", "Power BI", "BI", "Łódź tool", "ΣΑΣ", "++", "css", "Kin", "a_b", "R", "R&D"]
+    known = [skills.Skill(1, s, [None, ""]) for s in spellings] + [skills.Skill(2, "sql", ["BI", "nosql"])]
+    texts = [None, "", "ſql ΣΑΣ σας", "SQL-server, t-sql; sql server", "asp.net .NET core", "c++17 C++ c# C", "power  bi power bi", "łódź TOOL", "cß css", "kın KİN Kin", "a_b a b R&D r&d2", "++ x", "nosql_ NoSQL"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    patterns = [F.coalesce(F.col("t").rlike(text.whole_term_pattern(s.spellings)), F.lit(False)) for s in known]
+    rows = df.select(skills.mentioned_skills(F.col("t"), known).alias("found"), F.array(*patterns).alias("expected")).collect()
+    assert [r.found for r in rows] == [[k for k, hit in enumerate(r.expected) if hit] for r in rows]
