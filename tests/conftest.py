@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["skill_profiles", "search_specs", "snapshots", "posting_items", "snapshot_files", "jobs_warehouse", "company_checks"]
+TABLES = ["skill_profiles", "search_specs", "snapshots", "posting_items", "snapshot_files", "jobs_warehouse", "company_checks", "board_listings"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
