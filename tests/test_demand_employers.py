@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+import itertools
+import math
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
 
-from jobsift.plans import demand, employers, relevance
+from jobsift.plans import demand, employers, periods, relevance
 
-from .conftest import assert_same
+from .conftest import assert_same, duck
 
 CASES = [
     (relevance.posting_relevance_search, relevance.POSTING_RELEVANCE_SEARCH_SQL),
@@ -22,3 +29,87 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
 
 def test_small_skill_sets_match_reference_sql(spark, sf_dir):
     assert_same(demand.frequent_skill_sets(spark, sf_dir).where("size <= 3"), sf_dir, demand.SKILL_PAIRS_AND_TRIPLES_SQL)
+
+
+def test_distinct_postings_within_five_percent(spark, sf_dir, tmp_path):
+    exact = {(a, b): (runs, n) for a, b, runs, n in duck(sf_dir).execute(periods.EXACT_POSTINGS_BY_PERIOD_SQL).fetchall()}
+    days = str(tmp_path / "days")
+    for _ in range(2):  # the second call finds all days stored and counts no run twice
+        got = {(r.from_day, r.to_day): (r.runs, r.approx_postings) for r in periods.distinct_postings_any_period(spark, sf_dir, days).collect()}
+        assert got.keys() == exact.keys()
+        assert all(got[k][0] == runs and abs(got[k][1] - n) <= 0.05 * n for k, (runs, n) in exact.items())
+
+
+def fit(k, n):
+    return sum(p * math.log(p / n) for p in (k, n - k) if p)
+
+
+def test_demand_periods_equal_all_splits():
+    rng = random.Random(3)
+    for _ in range(60):
+        n = [rng.randint(1, 9) for _ in range(8)]
+        k = [rng.randint(0, m) if rng.random() < 0.5 else m * (d > 3) for d, m in enumerate(n)]
+        splits = [(0, *cut) for size in range(8) for cut in itertools.combinations(range(1, 8), size)]
+
+        def score(starts):
+            ends = [*starts[1:], 8]
+            return sum(fit(sum(k[a:b]), sum(n[a:b])) for a, b in zip(starts, ends)) - 2 * (len(starts) - 1)
+
+        best = max(map(score, splits))
+        expected = min((len(s), s) for s in splits if score(s) > best - 1e-9)[1]
+        assert tuple(demand.best_periods(np.array(k, float), np.array(n, float), 2.0)) == expected
+
+
+def test_planted_shift_is_found_and_steady_demand_is_not(spark, tmp_path):
+    start = datetime.date(2026, 1, 1)
+    rows = []
+    for day in range(60):
+        for k in range(10):
+            skills = [" Baking", "baking "] * (k % 2) + ["Tea"] * (k < (2 if day < 30 else 7)) + [None, ""]
+            rows.append((start + datetime.timedelta(day), skills))
+    rows += [(None, ["Tea"]), (start, None)]
+    spark.createDataFrame(rows, "listed_on date, skills array<string>").write.parquet(str(tmp_path / "board_listings.parquet"))
+    found = demand.skill_demand_shifts(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("tea", start + datetime.timedelta(30), 0.2, 0.7, 300)]
+
+
+def test_hiring_sequences_equal_brute_force(spark, tmp_path):
+    rng = random.Random(5)
+    base = datetime.datetime(2026, 1, 1)
+    runs = [(d, 1, (base + datetime.timedelta(d)).isoformat() + "Z") for d in range(6)]
+    items = [(rng.randrange(6), k, str(k), rng.choice("ABCD"), rng.choice(["Cook", "cook ", "Nurse", "Welder", "★", None])) for k in range(40)]
+    items += [(0, 90, None, "A", "Cook"), (1, 91, "91", None, "Cook")]
+    spark.createDataFrame(runs, "snapshot_id long, search_id long, ingested_at_utc string").write.parquet(str(tmp_path / "snapshots.parquet"))
+    schema = "snapshot_id long, item_pos int, jobId string, companyName string, jobTitle string"
+    spark.createDataFrame(items * 2, schema).write.parquet(str(tmp_path / "posting_items.parquet"))
+    roles = {}
+    for day, _, job, company, title in items:
+        role = (title or "").strip(" ★").lower()
+        if job and company and role:
+            roles.setdefault(company, {}).setdefault(day, set()).add(role)
+    followed = Counter()
+    for days in roles.values():
+        own = set()
+        for size in range(2, 7):
+            for chosen in itertools.combinations(sorted(days), size):
+                own |= set(itertools.product(*(days[d] for d in chosen)))
+        followed.update(own)
+    expected = {"→".join(s): (len(s), n, n / len(roles)) for s, n in followed.items() if n >= 2}
+    got = {r.roles: (r.length, r.companies, r.share) for r in employers.company_hiring_sequences(spark, str(tmp_path)).collect()}
+    assert got == expected and expected
+
+
+# Made-up names: slips, legal forms, and others that look alike.
+NAMES = ["Oak & Pine Sp. z o.o.", "OAK PINE", "Oak Pina", "Oak Pnie", "Oat Pine", "Birch", "Birhc", "S.A.", "GmbH", "!!", "??", "Oak Pine Two"]
+
+
+def test_spellings_meet_where_they_share_a_job(spark, tmp_path):
+    rows = [(name, "Cook", "Town, Land") for name in NAMES if name != "Oat Pine"] + [("Oat Pine", "Baker", "Town"), (None, "Cook", "Town")]
+    for table in ("posting_items", "board_listings"):
+        spark.createDataFrame(rows, "companyName string, jobTitle string, location string").write.parquet(str(tmp_path / f"{table}.parquet"))
+    groups = {}
+    for r in employers.company_name_groups(spark, str(tmp_path)).collect():
+        groups.setdefault(r.group_name, set()).add(r.companyName)
+        assert r.names >= 1
+    assert groups.pop("OAK PINE") == {"Oak & Pine Sp. z o.o.", "OAK PINE", "Oak Pina", "Oak Pnie"}
+    assert all(names == {group} for group, names in groups.items()) and len(groups) == 8
