@@ -361,8 +361,9 @@ def _ranked(words: DataFrame, sizes: DataFrame, pairs: DataFrame, triples: DataF
     return (
         two.union(three)
         .join(words.select("id", "lang"), "id")
-        .withColumn("rank", F.row_number().over(best).cast("long"))
-        .where(F.col("rank") <= reported)
+        .select("lang", "phrase", "a", "l", "r", "score")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= reported)  # as it stands, Spark ranks before the shuffle too and moves only the best
         .join(F.broadcast(sizes), "lang")  # one row per language
-        .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )

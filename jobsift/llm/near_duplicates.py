@@ -203,10 +203,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
 
 def without_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` with all its columns and one document of each class; repeated rows are kept once."""
-    kept = near_duplicate_classes(docs, threshold).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(kept.distinct(), same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = near_duplicate_classes(docs, threshold).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    # The rows travel as one column, so that no name of theirs meets one of these.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    return rows.join(kept.distinct(), same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
 
 
 def _signed(docs: DataFrame) -> DataFrame:

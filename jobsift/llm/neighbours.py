@@ -149,8 +149,8 @@ def build_index(vectors: DataFrame, answers: int) -> DataFrame:
     shards = rows.count() // SHARD + 1
     same = Window.partitionBy("embedding").orderBy("vec_id")
     # The query itself may be among the equal vectors, so one more id is kept.
-    few = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= answers + 1)
-    nodes = few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    few = rows.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= answers + 1)
+    nodes = few.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
     dealt = nodes.withColumns({"shard": F.pmod(F.xxhash64("embedding"), F.lit(shards)), "size": F.size("embedding")})
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -174,10 +174,11 @@ def nearest(index: DataFrame, queries: DataFrame, answers: int) -> DataFrame:
     """The ``answers`` nearest vectors found for each of ``queries`` (vec_id, embedding): (query_id, rank, vec_id, score).
 
     ``score`` is the cosine in double precision; equal scores go by vec_id. A query is
-    never its own neighbour. Queries without a usable vector have no rows.
+    never its own neighbour. Queries without a usable vector have no rows, and repeated
+    rows, of the index or the queries, change nothing.
     """
     spark = index.sparkSession
-    asked = usable(queries).withColumn("size", F.size("embedding"))
+    asked = usable(queries).distinct().withColumn("size", F.size("embedding"))
     blocks = asked.count() // (4 * _BATCH) + 1
     shards = index.agg(F.max("shard")).first()[0]
     if shards is None:

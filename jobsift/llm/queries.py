@@ -102,15 +102,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its checksum and its place in a training sequence."""
-    return packed(_documents(spark, folder))
+    pieces = packing.cut_documents(_documents(spark, folder), _tokenizer(), PACKED_END)
+    # The ids are reduced to a checksum before rows move.
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Cut and pack ``docs``; the pieces' ids are reduced to a checksum before rows move."""
+    """Every piece of ``docs`` with its ids (little-endian unsigned 32-bit integers) and its place in a training sequence."""
     pieces = packing.cut_documents(docs, _tokenizer(), PACKED_END)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    return packing.pack(pieces).select("sequence_id", "offset", "length", "ids", "doc_id", "start", "doc_tokens")
 
 
 def phrases_of_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ holds; documents are never shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from .words import shingle_hashes, text_slices, window_hashes, word_hashes
 
 MIN_RUN = 5
+# Items of fewer words than a run must stand in the document whole; those under three are too common to tell.
+MIN_WORDS = 3
 MIN_COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
 
@@ -41,8 +43,9 @@ LEAK_ROWS = pa.schema(
 
 @dataclass
 class Block:
-    """Items of one benchmark block and the runs of ``MIN_RUN`` words they hold."""
+    """Items of one benchmark block whose runs have ``run`` words, and these runs."""
 
+    run: int
     ids: list[int]
     words: list[np.ndarray]
     seeds: np.ndarray
@@ -50,20 +53,23 @@ class Block:
     filter: np.ndarray
 
 
-def _block(rows: list) -> Block | None:
+def _block(rows: list, run: int) -> Block | None:
     rows = [r for r in rows if r.text]
     if not rows:
         return None
     words, offsets = word_hashes(pa.array([r.text for r in rows], pa.large_string()))
     items = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-    seeds, bounds = shingle_hashes(words, offsets, MIN_RUN)
+    seeds, bounds = shingle_hashes(words, offsets, run)
     owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
-    long_enough = np.diff(offsets)[owner] >= MIN_RUN
-    seeds, owner = seeds[long_enough], owner[long_enough]
+    size = np.diff(offsets)[owner]
+    own_run = size >= run if run == MIN_RUN else size == run
+    seeds, owner = seeds[own_run], owner[own_run]
+    if not len(seeds):
+        return None
     order = np.argsort(seeds, kind="stable")
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
-    return Block([r.item_id for r in rows], items, seeds[order], owner[order], present)
+    return Block(run, [r.item_id for r in rows], items, seeds[order], owner[order], present)
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Block]:
@@ -72,8 +78,8 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Block]:
     blocks = size // BLOCK_BYTES + 1
     for k in range(blocks):
         own = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select("item_id", "text")
-        if block := _block(own.collect()):
-            yield block
+        rows = own.collect()
+        yield from filter(None, (_block(rows, run) for run in range(MIN_WORDS, MIN_RUN + 1)))
 
 
 def tiles(item: np.ndarray, doc: np.ndarray, min_run: int = MIN_RUN) -> list[tuple[int, int, int]]:
@@ -89,37 +95,48 @@ def tiles(item: np.ndarray, doc: np.ndarray, min_run: int = MIN_RUN) -> list[tup
         low = min_run - 1
         while low < longest:
             middle = (low + longest + 1) // 2
-            if _common_windows(item, doc, free_item, free_doc, middle):
+            if _in_common(item, doc, free_item, free_doc, middle):
                 low = middle
             else:
                 longest = middle - 1
         if longest < min_run:
             return found
-        for i, j in _common_windows(item, doc, free_item, free_doc, longest):
-            if free_item[i : i + longest].all() and free_doc[j : j + longest].all():
-                free_item[i : i + longest] = free_doc[j : j + longest] = False
-                found.append((i, j, longest))
-
-
-def _common_windows(item, doc, free_item, free_doc, length: int) -> list[tuple[int, int]]:
-    """Starts of equal windows of ``length`` unmarked words, in order of the item and then of the doc."""
-    sides = []
-    for words, free in ((item, free_item), (doc, free_doc)):
-        marked = np.concatenate(([0], np.cumsum(~free)))
-        starts = np.flatnonzero(marked[length:] == marked[:-length])
-        sides.append((starts, window_hashes(words, starts, starts + length)))
-    (a, hash_a), (b, hash_b) = sides
-    at = defaultdict(list)
-    for i in np.flatnonzero(np.isin(hash_b, hash_a)):
-        at[hash_b[i]].append(int(b[i]))
-    return [(int(i), j) for i, h in zip(a, hash_a) for j in at.get(h, ()) if np.array_equal(item[i : i + length], doc[j : j + length])]
+        marked = False
+        (starts, hashes), (doc_starts, doc_hashes) = (_windows(w, free, longest) for w, free in ((item, free_item), (doc, free_doc)))
+        at = defaultdict(deque)
+        for j in np.flatnonzero(np.isin(doc_hashes, hashes)).tolist():
+            at[doc_hashes[j]].append(int(doc_starts[j]))
+        for i, window in zip(starts.tolist(), hashes):
+            if not free_item[i : i + longest].all():
+                continue
+            places = at.get(window, ())
+            while places:  # a place once taken stays so; none is looked at twice
+                j = places.popleft()
+                if free_doc[j : j + longest].all() and np.array_equal(item[i : i + longest], doc[j : j + longest]):
+                    free_item[i : i + longest] = free_doc[j : j + longest] = False
+                    found.append((i, j, longest))
+                    marked = True
+                    break
+        if not marked:
+            longest -= 1  # only the hashes were equal
+
+
+def _windows(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all windows of ``length`` unmarked words."""
+    marked = np.concatenate(([0], np.cumsum(~free)))
+    starts = np.flatnonzero(marked[length:] == marked[:-length])
+    return starts, window_hashes(words, starts, starts + length)
+
+
+def _in_common(item: np.ndarray, doc: np.ndarray, free_item: np.ndarray, free_doc: np.ndarray, length: int) -> bool:
+    return bool(np.isin(_windows(doc, free_doc, length)[1], _windows(item, free_item, length)[1]).any())
 
 
 def leaks_in(texts: pa.Array, block: Block, min_coverage: float) -> Iterator[tuple[int, int, float, list[dict]]]:
     """(row, item id, coverage, tiles) for each text and item whose tiles cover enough of the item."""
     for first, part in text_slices(texts):
         words, offsets = word_hashes(part)
-        grams, bounds = shingle_hashes(words, offsets, MIN_RUN)
+        grams, bounds = shingle_hashes(words, offsets, block.run)
         maybe = np.flatnonzero(block.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(block.seeds, grams[maybe], side) for side in ("left", "right"))
         hits: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -131,10 +148,10 @@ def leaks_in(texts: pa.Array, block: Block, min_coverage: float) -> Iterator[tup
             item, doc = block.words[k], words[offsets[row] : offsets[row + 1]]
             # Words outside every seed can't be in a tile; a blank stands for each gap between them.
             near = np.zeros(len(doc) + 1, bool)
-            near[np.add.outer(starts, np.arange(MIN_RUN))] = True
+            near[np.add.outer(starts, np.arange(block.run))] = True
             gaps = np.concatenate(([False], near[:-1])) & ~np.append(near, False)[:-1]
             kept = np.flatnonzero((near | gaps)[:-1])
-            marked = [(i, int(kept[j]), n) for i, j, n in tiles(item, np.where(near[kept], doc[kept], 0))]
+            marked = [(i, int(kept[j]), n) for i, j, n in tiles(item, np.where(near[kept], doc[kept], 0), block.run)]
             coverage = sum(n for *_, n in marked) / len(item)
             if coverage >= min_coverage:
                 yield first + row, block.ids[k], coverage, [dict(zip(("item_word", "doc_word", "words"), t)) for t in marked]
@@ -144,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     """One row for each document and benchmark item that leaks into it, with its coverage and tiles.
 
     ``docs`` needs (doc_id, text), ``benchmark`` (item_id, text); other columns are ignored.
-    Null and empty texts, and items of fewer than five words, never match. Repeated
+    Null and empty texts, and items of fewer than three words, never match. Repeated
     documents or items each give their own rows. An empty table gives no rows.
     """
     found = None

@@ -70,13 +70,17 @@ class RoleModel:
 def fit_roles(transcripts: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> RoleModel:
     """Learn from ``transcripts`` (text, roles), where ``roles`` names each line's speaker, null where the line before goes on.
 
-    About ``sample_bytes`` of text are used, chosen by a hash of the text.
+    About ``sample_bytes`` of text are used, chosen by a hash of the text; copies count once. Where
+    there is nothing to learn from, every transcript is one turn of a user.
     """
     known = transcripts.where(F.col("text").isNotNull() & (F.size("roles") == F.size(F.split("text", "\n"))))
-    size = known.agg(F.sum(F.octet_length("text"))).first()[0]
+    known = known.select("text", "roles", F.xxhash64("text").alias("text_id"))
+    size = known.select("text_id", F.octet_length("text").alias("size")).distinct().agg(F.sum("size")).first()[0]
     if not size:
-        raise ValueError("no labelled transcript to learn roles from")
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < sample_bytes / size * (1 << 30)).select("text", "roles").collect()
+        never = np.array([0, -np.inf])
+        return RoleModel([("user", True), ("user", False)], never, np.array([-np.inf, 0]) + np.zeros((2, 1)), {"": np.zeros(2), "?": np.zeros(2)}, {})
+    chosen = known.where(F.pmod("text_id", F.lit(1 << 30)) < sample_bytes / size * (1 << 30))
+    rows = chosen.dropDuplicates(["text_id"]).select("text", "roles").collect()
     labelled = []
     for text, roles in rows:
         role, run = None, []
@@ -132,7 +136,7 @@ def render(turns: list[dict[str, str]]) -> str:
 def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """``transcripts`` (id columns and ``text``) with ``turns`` and the rendered ``chat``; ``text`` is dropped.
 
-    A null or empty text has no turns and an empty chat.
+    A null or empty text has no turns and an empty chat. Columns named ``turns`` or ``chat`` are replaced.
     """
     kept = [f for f in transcripts.schema.fields if f.name not in ("text", "turns", "chat")]
     turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -144,5 +148,5 @@ def format_chats(transcripts: DataFrame, model: RoleModel) -> DataFrame:
             columns = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(turns, turn), pa.array([render(t) for t in turns], pa.string())], names=[*names, "turns", "chat"])
 
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return transcripts.select(*names, "text").mapInArrow(parse, f"{types}, turns array<struct<role:string,text:string>>, chat string")
+    types = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "turns array<struct<role:string,text:string>>", "chat string"]
+    return transcripts.select(*names, "text").mapInArrow(parse, ", ".join(types))

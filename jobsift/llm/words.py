@@ -1,7 +1,8 @@
 """Words and word shingles of whole texts as 64-bit hashes, computed over Arrow buffers.
 
-A word is a run of ASCII letters, digits and non-ASCII characters of the
-lower-cased text; everything else separates words. A null text has no words.
+A word is a run of letters and digits of the lower-cased text, in any script; white
+space and marks separate words. Chinese, Japanese and Thai don't put spaces between
+words, so there each character is one. A null text has no words.
 All functions work on bounded slices of an Arrow batch, so that memory follows
 the longest single text and not the batch.
 """
@@ -21,6 +22,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
+# Blocks of characters in UTF-8 by their first bytes: marks and spaces, and scripts without spaces between words.
+_MARKS = [(0xE28080, 0xE281AF), (0xE38080, 0xE380BF), (0xEFB890, 0xEFB9AF), (0xEFBC80, 0xEFBC8F), (0xEFBC9A, 0xEFBCA0), (0xEFBCBB, 0xEFBD80), (0xEFBD9B, 0xEFBDA5)]
+_UNSPACED = [(0xE0B880, 0xE0B9BF), (0xE38180, 0xE383BF), (0xE39080, 0xE9BFBF)]
 _powers = {"base": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 
@@ -65,20 +69,35 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _in_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of UTF-8 text belong to words, and where (with one more entry) a word surely begins or has ended."""
+    inside, cut = _IN_WORD[data], np.zeros(len(data) + 1, bool)
+    # C2 leads marks, but for the letters ª, µ and º; × and ÷ stand among the letters after C3.
+    two = np.flatnonzero((data == 0xC2) | (data == 0xC3))
+    follows = data[two + 1]
+    marks = two[np.where(data[two] == 0xC2, ~np.isin(follows, (0xAA, 0xB5, 0xBA)), np.isin(follows, (0x97, 0xB7)))]
+    inside[marks] = inside[marks + 1] = False
+    three = np.flatnonzero((data >= 0xE0) & (data < 0xF0))
+    if len(three):
+        code = data[three].astype(np.int64) << 16 | data[three + 1].astype(np.int64) << 8 | data[three + 2]
+        for low, high in _MARKS:
+            own = three[(code >= low) & (code <= high)]
+            inside[own] = inside[own + 1] = inside[own + 2] = False
+        for low, high in _UNSPACED:
+            own = three[(code >= low) & (code <= high)]
+            cut[own] = cut[own + 3] = True
+    return inside, cut
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice, and the index of each text's first word (one more entry at the end)."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = _IN_WORD[data]
-    before = np.zeros(len(data) + 1, bool)
-    before[1:] = inside
-    begins = before[:-1].copy()
-    begins[offsets[offsets < len(data)]] = False  # a text never continues the word of the one before
-    starts = np.flatnonzero(inside & ~begins)
-    stops = ~np.append(inside[1:], False)
-    stops[offsets[1:][offsets[1:] > 0] - 1] = True
-    ends = np.flatnonzero(inside & stops) + 1
+    inside, cut = _in_words(data)
+    cut[offsets] = True  # a text never continues the word of the one before
+    starts = np.flatnonzero(inside & (cut[:-1] | ~np.append(False, inside[:-1])))
+    ends = np.flatnonzero(inside & (cut[1:] | ~np.append(inside[1:], False))) + 1
     return window_hashes(data + np.uint64(1), starts, ends), np.searchsorted(starts, offsets)
 
 
