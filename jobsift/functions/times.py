@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 # ISO-8601 shapes accepted for publication dates: a calendar date, or a date
 # and time with a Z or numeric offset and an optional fraction.
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})\z"
 
 # Stored instants: a date, alone or with a time; a time without an offset is UTC.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 
 # Render form of stored instants: microseconds and an explicit +00:00 offset.
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"

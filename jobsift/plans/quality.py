@@ -52,7 +52,7 @@ def field_rules() -> list[tuple[str, F.Column]]:
     job_id, score, url = F.col("jobId"), F.col("keywordMatchScorePercentage"), F.col("jobUrl")
     return [
         ("missing_id", text.is_blank(job_id)),
-        ("bad_id", ~text.is_blank(job_id) & ~job_id.rlike("^[0-9]+$")),
+        ("bad_id", ~text.is_blank(job_id) & ~job_id.rlike(r"^[0-9]+\z")),
         ("missing_title", F.col("jobTitle").isNull() | (text.clean_title("jobTitle") == "")),
         ("bad_date", times.parse_published("publishedAt").isNull()),
         ("bad_score", score.isNotNull() & (F.isnan(score) | (score < 0) | (score > 100))),
