@@ -41,6 +41,7 @@ TASK_WORDS, SHARD_ENTRIES = 3 << 20, 2 << 20
 # A prefix with more than this share of all words has its stripe split; so at most as many are split.
 SPLIT_SHARE = 1 / 4096
 MOST_BITS = 1 << 28
+PART_PHRASES = 200_000
 _SEGMENT_BITS = 1 << 19
 
 _BLANK = np.zeros(256, bool)
@@ -357,13 +358,17 @@ def _ranked(words: DataFrame, sizes: DataFrame, pairs: DataFrame, triples: DataF
             F.least("early", "late").alias("score"),
         )
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    # A language's phrases are first ranked in parts, of which only the best go on.
+    parts = (pairs.count() + triples.count()) // PART_PHRASES + 1
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
     return (
         two.union(three)
         .join(words.select("id", "lang"), "id")
-        .select("lang", "phrase", "a", "l", "r", "score")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= reported)  # as it stands, Spark ranks before the shuffle too and moves only the best
+        .withColumn("rank", F.row_number().over(part))
+        .where(F.col("rank") <= reported)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+        .where(F.col("rank") <= reported)
         .join(F.broadcast(sizes), "lang")  # one row per language
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
     )

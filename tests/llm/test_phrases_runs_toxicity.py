@@ -55,6 +55,7 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
     # Small tasks and shards, so that stripes are sent in parts and merged again, and those of common words are split.
     monkeypatch.setattr(collocations, "TASK_WORDS", 300)
     monkeypatch.setattr(collocations, "SHARD_ENTRIES", 100)
+    monkeypatch.setattr(collocations, "PART_PHRASES", 50)
     assert sorted(map(tuple, collocations.mine_phrases(docs.repartition(3), reported=40).collect())) == phrases(rows, 40)
 
 
