@@ -9,6 +9,8 @@ or with windows over one posting's runs, which are bounded by the run count.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..functions import text, times
 from ..operators.dedupe import first_per_run, keep_first, newest_run_order, survivors
 from ..session import run_dir
 from ..sources import tables
-from ..sources.versions import publish
+from ..sources.versions import latest_path, publish
 from . import sql_rules as R
 
 TRACKED = [
@@ -192,39 +194,58 @@ SELECT life.*, gone.g AS gone_since FROM life LEFT JOIN gone USING (jobId)
 
 
 def scd2_versions(tracked: DataFrame) -> DataFrame:
-    """Validity intervals of each posting's consecutive distinct states."""
-    order = Window.partitionBy("jobId").orderBy("ingested_at", "snapshot_id")
-    prev = tracked.select(
-        "*", *[F.lag(c).over(order).alias(f"prev_{c}") for c in TRACKED], F.lag("snapshot_id").over(order).alias("_p")
-    )
-    starts = prev.withColumn(
-        "_new", F.when(F.col("_p").isNull() | _differs("", "prev_"), 1).otherwise(0)
-    ).withColumn("version", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    per_version = starts.groupBy("jobId", "version").agg(
-        F.min_by(F.struct(*TRACKED), F.struct("ingested_at", "snapshot_id")).alias("a"),
-        F.min("ingested_at").alias("valid_from"),
+    """Validity intervals of each posting's consecutive distinct states.
+
+    States are compared within each day first, and then each day's first state with the last one
+    of the day before. So a posting that nearly every run lists is spread over its days.
+    """
+    order, state = F.struct("ingested_at", "snapshot_id"), F.struct(*TRACKED)
+    rows = tracked.select("*", times.utc_date("ingested_at").alias("day"), state.alias("state"))
+    over_days = Window.partitionBy("jobId").orderBy("day")
+    in_day = Window.partitionBy("jobId", "day").orderBy("ingested_at", "snapshot_id")
+
+    last = rows.groupBy("jobId", "day").agg(F.max_by("state", order).alias("last"))
+    day_before = last.select("jobId", "day", F.lag("last").over(over_days).alias("day_before"))
+    marked = rows.join(day_before, ["jobId", "day"]).withColumn("before", F.coalesce(F.lag("state").over(in_day), "day_before"))
+    starts = marked.where(~F.col("state").eqNullSafe(F.col("before")))
+
+    per_day = starts.groupBy("jobId", "day").agg(F.count("*").alias("n"), F.min("ingested_at").alias("first"))
+    placed = per_day.select(
+        "jobId", "day", (F.sum("n").over(over_days) - F.col("n")).alias("earlier"), F.lead("first").over(over_days).alias("next_day")
     )
-    nxt = Window.partitionBy("jobId").orderBy("version")
-    return per_version.select(
+    valid_to = F.coalesce(F.lead("ingested_at").over(in_day), "next_day")
+    return starts.join(placed, ["jobId", "day"]).select(
         "jobId",
-        "version",
-        "valid_from",
-        F.lead("valid_from").over(nxt).alias("valid_to"),
-        F.lead("version").over(nxt).isNull().alias("is_current"),
-        *[F.col(f"a.{c}").alias(c) for c in TRACKED],
+        (F.col("earlier") + F.row_number().over(in_day)).cast("int").alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *TRACKED,
     )
 
 
 def posting_scd2_history(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
-    """Versioned history of every posting, published as a new table version and read back.
+    """Versioned history of every posting, kept as a table in ``history_dir`` that each call extends.
 
-    Each run publishes a complete version of the history table under
-    ``history_dir`` (readers take the newest); a later run over more stored
-    runs extends the intervals, and earlier versions stay readable.
+    Only postings that runs have listed since the last call are compared again, over all their
+    runs, since a run may be recorded late. The others keep their stored history. Every call
+    publishes a complete version, and earlier ones stay readable.
     """
-    history = scd2_versions(tracked_observations(spark, folder))
     root = history_dir or run_dir(spark, "posting_history")
-    return spark.read.parquet(publish(history, root))
+    history_root, runs_root = os.path.join(root, "history"), os.path.join(root, "runs")
+    runs = tables.run_times(spark, folder).select("snapshot_id").distinct()
+    tracked = tracked_observations(spark, folder)
+    stored, known = latest_path(spark, history_root), latest_path(spark, runs_root)
+    if stored and known:
+        new = runs.join(spark.read.parquet(known), "snapshot_id", "left_anti")
+        touched = tables.raw_items(spark, folder, "jobId").join(new, "snapshot_id", "left_semi").where("jobId is not null").select("jobId").distinct()
+        kept = spark.read.parquet(stored).join(touched, "jobId", "left_anti")
+        history = kept.unionByName(scd2_versions(tracked.join(touched, "jobId", "left_semi")))
+    else:
+        history = scd2_versions(tracked)
+    path = publish(history, history_root)
+    publish(runs, runs_root)  # last, so that a call cut short is made up for by the next
+    return spark.read.parquet(path)
 
 
 _DIFF_SQL = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in TRACKED)

@@ -64,3 +64,14 @@ def test_digest_shows_every_job_once(spark, sf_dir):
     digest = C.new_job_digest(spark, sf_dir).cache()
     assert digest.count() == digest.select("jobId").distinct().count() == digest.select("day", "place").distinct().count() > 0
     assert digest.groupBy("day").agg((F.max("place") != F.count("*")).alias("gap")).where("gap").isEmpty()
+
+
+def test_history_extended_run_by_run_equals_a_rebuild(spark, sf_dir, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "history")
+    runs = spark.read.parquet(f"{sf_dir}/snapshots.parquet")
+    spark.read.parquet(f"{sf_dir}/posting_items.parquet").write.parquet(f"{folder}/posting_items.parquet")
+    for share in (0.5, 0.9, 1.0):  # late runs are among those added
+        some = runs.where(F.pmod(F.xxhash64("snapshot_id"), F.lit(100)) < 100 * share)
+        some.write.mode("overwrite").parquet(f"{folder}/snapshots.parquet")
+        extended = P.posting_scd2_history(spark, folder, root)
+    assert_same(extended, sf_dir, P.POSTING_SCD2_HISTORY_SQL)
