@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from .storage import stored
-from .words import SHINGLE_WORDS, mix, shingle_hashes, text_slices, word_hashes
+from .words import SHINGLE_WORDS, SLICE_BYTES, mix, shingle_hashes, text_slices, word_hashes
 
 SIMILARITY = 0.8
 # A pair of similarity s shares no band with probability (1 - s^5)^20: 0.0004 at 0.8.
@@ -91,7 +91,7 @@ SIGNED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("node", p
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, slots = [], []
-        for _, part in text_slices(batch.column(2)):
+        for _, part in text_slices(batch.column(2), SLICE_BYTES // 2):
             words, offsets = word_hashes(part)
             texts = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
             nodes += [hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in texts]
