@@ -49,10 +49,19 @@ def saved_search(spark: SparkSession, folder: str, search_id: int | None = None)
     )
 
 
-def search_items(spark: SparkSession, folder: str, search: Search, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The items a run of the search would return at ``as_of``, scored with its profile."""
-    pool = survivor_rows(spark, folder, *ITEM_FIELDS[1:])
-    hits = search_postings(pool, search.keyword, search.location)
+def matching_postings(spark: SparkSession, folder: str, search: Search) -> DataFrame:
+    """All stored postings that fit the search, whenever they were published."""
+    return search_postings(survivor_rows(spark, folder, *ITEM_FIELDS[1:]), search.keyword, search.location)
+
+
+def search_items(
+    spark: SparkSession, folder: str, search: Search, as_of: str = DEFAULT_AS_OF, hits: DataFrame | None = None
+) -> DataFrame:
+    """The items a run of the search would return at ``as_of``, scored with its profile.
+
+    ``hits`` are its :func:`matching_postings`, for callers that run it more than once.
+    """
+    hits = matching_postings(spark, folder, search) if hits is None else hits
     published = times.parse_published("publishedAt")
     recent = hits.where(within_window(published, search.window, as_of))
     top = recent.orderBy(published.desc(), F.col("jobId").asc()).limit(search.max_items)
@@ -86,11 +95,13 @@ def search_snapshot_ingest(
     return found.select(F.lit(search_id).cast("bigint").alias("search_id"), "*")
 
 
-def land_search(spark: SparkSession, folder: str, search: Search, as_of: str, target: str) -> DataFrame:
+def land_search(
+    spark: SparkSession, folder: str, search: Search, as_of: str, target: str, hits: DataFrame | None = None
+) -> DataFrame:
     """Run any search at ``as_of``, land its snapshot in ``target`` and return its items."""
     work_root(spark)
     # At most the search's item limit; kept, as it is landed and returned.
-    found = search_items(spark, folder, search, as_of).checkpoint()
+    found = search_items(spark, folder, search, as_of, hits).checkpoint()
     run_id = f"search-{search.keyword}-{search.location}-{as_of}"
     item = F.struct("item_pos", *ITEM_FIELDS)
     # A global aggregate yields exactly one envelope, also when nothing matched.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import skills, text, times
 from ..sources import tables
-from .columns import enrich, items_with_mentions
+from .columns import enrich
 from .postings import (
     OBSERVATIONS_SQL,
     POSTING_FIRST_LAST_SEEN_SQL,
@@ -34,7 +34,10 @@ def new_job_digest(spark: SparkSession, folder: str, profile_id: int = 1) -> Dat
 
     known = tables.skills(spark, folder, profile_id)
     fields = ["jobTitle", "companyName", "location", "experienceLevel", "jobUrl"]
-    shown = jobs.join(items_with_mentions(spark, folder, known, *fields), ["snapshot_id", "item_pos"])
+    # Only the descriptions of the jobs shown are searched.
+    items = tables.raw_items(spark, folder, "jobDescription", *fields).join(jobs, ["snapshot_id", "item_pos"])
+    mentioned = skills.mentioned_skills(F.col("jobDescription"), known)
+    shown = items.withColumn("mentioned", mentioned).drop("jobDescription").distinct()
     shown = enrich(shown).withColumn("score", skills.match_score(F.col("mentioned"), skills.profile_of(F.lit(profile_id), known)))
 
     # Jobs are ordered within one score only; whole scores are then counted past.

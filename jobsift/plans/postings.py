@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text, times
@@ -83,7 +83,7 @@ def _differs(a: str, b: str) -> F.Column:
 # ------------------------------------------------------------- survivors
 
 
-def survivor_rows(spark: SparkSession, folder: str, *cols: str, known_runs_only: bool = False) -> DataFrame:
+def survivor_rows(spark: SparkSession, folder: str, *cols: str | Column, known_runs_only: bool = False) -> DataFrame:
     """The surviving item of every non-null jobId over all runs (newest run, lowest position).
 
     Items of runs missing from ``snapshots`` rank oldest, or are left out with ``known_runs_only``.

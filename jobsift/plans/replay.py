@@ -13,7 +13,7 @@ from ..operators.dedupe import keep_first
 from ..session import run_dir, use_utc
 from ..sources import landing, processed, warehouse
 from .columns import enrich
-from .ingest import Search, land_search
+from .ingest import Search, land_search, matching_postings
 from .landing import CorruptSnapshotError
 from .load import base_warehouse, load_processed
 
@@ -71,9 +71,10 @@ def recurring_search_refresh(
     root = warehouse_dir or run_dir(spark, "warehouse")
     landed = landing_dir or run_dir(spark, "landing")
     base = base_warehouse(spark, folder)
+    hits = matching_postings(spark, folder, search).checkpoint()
     for number, instant in enumerate(sorted(as_of)):
         target = os.path.join(landed, f"search-{number:04d}")
-        land_search(spark, folder, search, instant, target)
+        land_search(spark, folder, search, instant, target, hits)
         out = run_dir(spark, "processed")
         transform_landed(spark, target, out)
         result = load_processed(spark, os.path.join(out, "jobs.parquet"), root, base, instant)

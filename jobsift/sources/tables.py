@@ -70,7 +70,7 @@ def stored_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return item_keys(spark, folder).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("stored"))
 
 
-def raw_items(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+def raw_items(spark: SparkSession, folder: str, *cols: str | Column) -> DataFrame:
     """Posting items as stored, copies included (for jobs that dedupe by key anyway)."""
     wanted = list(cols) or ITEM_FIELDS
     return read_table(spark, folder, "posting_items").select("snapshot_id", "item_pos", *wanted)
