@@ -25,6 +25,8 @@ from .words import text_slices
 
 SEQUENCE = 2048
 
+# Counts of pieces by length and task go to every task up to so many rows (some 30 MB); more are joined by a shuffle.
+MOST_SENT = 1_000_000
 PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -102,7 +104,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """
     spark = pieces.sparkSession
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
-    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    lengths = counts.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("tasks")).collect()
+    histogram = {r.length: r.n for r in lengths}
     places, used, sequence = [], defaultdict(int), 0
     for count, content in patterns(histogram, size):
         offset = 0
@@ -114,7 +117,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         sequence += count
     table = spark.createDataFrame(places, "at_length long, first long, past long, each long, sequence long, at long")
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    ranked = pieces.join(counts.select("length", "task", before.alias("before")), ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
+    earlier = counts.select("length", "task", before.alias("before"))
+    if sum(r.tasks for r in lengths) <= MOST_SENT:
+        earlier = F.broadcast(earlier)  # so that the pieces stay where they are
+    ranked = pieces.join(earlier, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
     here = (F.col("length") == F.col("at_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("past"))
     nth = F.col("rank") - F.col("first")
     return (
