@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from .words import text_bytes
 
-# Pieces remembered by a worker, about 100 MB; beyond that it starts afresh.
-REMEMBERED = 400_000
+# Pieces remembered by a worker, about 50 MB; beyond that it starts afresh.
+REMEMBERED = 200_000
 _JOINED = 500
 
 _SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
