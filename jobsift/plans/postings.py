@@ -155,18 +155,20 @@ def posting_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 def _first_run_after(spark: SparkSession, folder: str, pairs: DataFrame) -> DataFrame:
     """For (jobId, search_id, last_seen) rows, the search's first run strictly after last_seen.
 
-    An as-of lookup without a per-search sort of everything: the same-day part
-    joins on (search_id, day), and later days come from a per-search calendar of
+    Postings last seen by one run share their answer, so it is looked up once for each search and
+    instant: in one sorted pass over each day of a search, or from a per-search calendar of
     "first run after this day", whose size is searches times days, not data.
     """
     runs = tables.run_times(spark, folder).select("search_id", "ingested_at", times.utc_date("ingested_at").alias("day"))
-    pairs = pairs.withColumn("day", times.utc_date("last_seen"))
-    same_day = (
-        pairs.join(runs, ["search_id", "day"])
-        .where(F.col("ingested_at") > F.col("last_seen"))
-        .groupBy("jobId", "search_id")
-        .agg(F.min("ingested_at").alias("same_day_next"))
+    asked = pairs.where("last_seen is not null").select("search_id", "last_seen").distinct()
+    asked = asked.withColumn("day", times.utc_date("last_seen"))
+    instants = asked.withColumn("run_at", F.lit(None).cast("timestamp")).unionByName(
+        runs.where("day is not null").select("search_id", F.lit(None).cast("timestamp").alias("last_seen"), "day", F.col("ingested_at").alias("run_at"))
     )
+    # From the latest instant backwards: the frame only grows, and ends before runs of the same instant.
+    latest_first = Window.partitionBy("search_id", "day").orderBy(-F.unix_micros(F.coalesce("run_at", "last_seen")))
+    after = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    same_day = instants.withColumn("same_day_next", F.min("run_at").over(after)).where("last_seen is not null").drop("run_at")
     first_of_day = runs.groupBy("search_id", "day").agg(F.min("ingested_at").alias("first_t"))
     span = first_of_day.groupBy("search_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     calendar = span.select("search_id", F.explode(F.sequence("d0", "d1")).alias("day"))
@@ -176,8 +178,10 @@ def _first_run_after(spark: SparkSession, folder: str, pairs: DataFrame) -> Data
         .withColumn("later_first", F.min("first_t").over(later))
         .select("search_id", "day", "later_first")
     )
-    keyed = pairs.join(same_day, ["jobId", "search_id"], "left").join(next_days, ["search_id", "day"], "left")
-    return keyed.select("jobId", "search_id", F.coalesce("same_day_next", "later_first").alias("next_run"))
+    next_runs = same_day.join(next_days, ["search_id", "day"], "left").select(
+        "search_id", "last_seen", F.coalesce("same_day_next", "later_first").alias("next_run")
+    )
+    return pairs.join(next_runs, ["search_id", "last_seen"], "left").select("jobId", "search_id", "next_run")
 
 
 POSTING_FIRST_LAST_SEEN_SQL = f"""
