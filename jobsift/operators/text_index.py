@@ -6,10 +6,20 @@ sorted by word, so a search reads only the parts of the files that hold its word
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+from ..session import run_dir
 
 K1, B = 1.2, 0.75
+ROWS_SORTED = 2_000_000  # rows of the index that a task sorts, some 200 MB
+_DOCS_COUNTED = 1000
 
 
 def words_of(text: Column) -> Column:
@@ -22,11 +32,31 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
 
     The empty word stands for the document itself, so texts without words are counted too.
     """
-    cut = docs.select("doc", words_of(F.col("text")).alias("words")).withColumn("length", F.size("words"))
-    words = cut.select("doc", "length", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
-    index = words.groupBy("word", "doc").agg(F.count("*").alias("times"), F.first("length").alias("length"))
-    index.repartitionByRange("word", "doc").sortWithinPartitions("word", "doc").write.parquet(path)
-    return docs.sparkSession.read.schema(index.schema).parquet(path)
+    cut = docs.select("doc", words_of(F.col("text")).alias("words"))
+    schema = StructType([StructField("word", StringType()), cut.schema["doc"], StructField("times", LongType()), StructField("length", IntegerType())])
+    spark = docs.sparkSession
+    counted = run_dir(spark, "counted-words")
+    cut.mapInArrow(_count, schema).write.parquet(counted)
+    rows = spark.read.schema(schema).parquet(counted)
+    parts = rows.count() // ROWS_SORTED + 1
+    rows.repartitionByRange(parts, "word", "doc").sortWithinPartitions("word", "doc").write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, doc, times, length) of each (doc, words): a document's words are counted where it stands."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _DOCS_COUNTED):
+            docs, words = batch.slice(first, _DOCS_COUNTED).columns
+            lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+            every = np.arange(len(docs))
+            held = pa.table({"row": np.repeat(every, lengths), "word": words.flatten()})
+            counts = held.group_by(["row", "word"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+            row = np.concatenate([every, counts["row"].to_numpy()])
+            word = pa.concat_arrays([pa.array([""] * len(docs), held["word"].type), *counts["word"].chunks])
+            times = np.concatenate([np.ones(len(docs), np.int64), counts["count_all"].to_numpy()])
+            columns = [word, docs.take(pa.array(row)), pa.array(times), pa.array(lengths[row].astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "doc", "times", "length"])
 
 
 def rank(index: DataFrame, queries: DataFrame) -> DataFrame:

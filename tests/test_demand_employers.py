@@ -6,11 +6,14 @@ import datetime
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from jobsift.operators import text_index
 from jobsift.plans import demand, employers, periods, relevance
 
 from .conftest import assert_same, duck
@@ -113,3 +116,15 @@ def test_spellings_meet_where_they_share_a_job(spark, tmp_path):
         assert r.names >= 1
     assert groups.pop("OAK PINE") == {"Oak & Pine Sp. z o.o.", "OAK PINE", "Oak Pina", "Oak Pnie"}
     assert all(names == {group} for group, names in groups.items()) and len(groups) == 8
+
+
+def test_text_index_is_sorted_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_index, "ROWS_SORTED", 200)
+    texts = {"none": None, "empty": " ,", **{f"d{i}": "The the job, " + " ".join(f"w{j % 7}é" for j in range(i % 30)) for i in range(300)}}
+    index = text_index.build_index(spark.createDataFrame(list(texts.items()), "doc string, text string"), str(tmp_path / "index"))
+    wanted = set()
+    for doc, text in texts.items():
+        words = re.findall(r"\w+", (text or "").lower())
+        wanted |= {("", doc, 1, len(words)), *((word, doc, n, len(words)) for word, n in Counter(words).items())}
+    assert sorted(map(tuple, index.collect())) == sorted(wanted)
+    assert index.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 3 * 200
